@@ -282,3 +282,14 @@ def sort_countries_by_code_job(spark, base_dir):
 def count_genres_job(spark, base_dir):
     """Rows of the genre dimension (an id with two spellings counts twice)."""
     return _tables(spark, base_dir)[GENRES.dimension_table].agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+
+
+# Reference SQL (DuckDB, over the input tables as views) ----------------------
+
+MOVIES_PER_RELEASE_YEAR_SQL = """
+SELECT CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN substr(release_date, 1, 4) END
+         AS release_year,
+       count(*) AS n_rows, count(DISTINCT id) AS n_ids
+FROM movie_metadata WHERE id IS NOT NULL
+GROUP BY 1
+"""

@@ -188,3 +188,88 @@ def incremental_refresh_warehouse_job(spark, base_dir):
     export = read_raw_export(spark, base_dir)
     build_warehouse(export, target).collect()
     return incremental_refresh_warehouse(export, read_feed(spark, base_dir), target)
+
+
+# Reference SQL (DuckDB, over the input tables as views) ----------------------
+
+_RAW = ", ".join(RAW_COLUMNS)
+_RAW_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in RAW_COLUMNS)
+
+_VALID_CTE = r"""
+msgs AS (SELECT * EXCLUDE (rn) FROM (
+           SELECT *, row_number() OVER (PARTITION BY feed_offset) AS rn FROM movie_feed) WHERE rn = 1),
+valid AS (SELECT * REPLACE (lower(regexp_replace(op, '^\s+|\s+$', '', 'g')) AS op) FROM msgs
+          WHERE id IS NOT NULL AND lower(regexp_replace(op, '^\s+|\s+$', '', 'g')) IN ('upsert', 'delete'))
+"""
+
+_MERGED_CTE = f"""
+versions AS (
+  SELECT 0 AS src, CAST(NULL AS TIMESTAMP) AS version_at, CAST(NULL AS BIGINT) AS version_offset,
+         'upsert' AS vop, {_RAW}
+  FROM movie_metadata WHERE id IS NOT NULL
+  UNION ALL
+  SELECT 1, updated_at, feed_offset, op, {_RAW} FROM valid),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY src DESC, version_at DESC NULLS LAST,
+                               version_offset DESC NULLS LAST, {_RAW_DESC}) AS rn
+  FROM versions),
+merged AS (SELECT {_RAW}, version_offset, version_at FROM ranked WHERE rn = 1 AND vop <> 'delete')
+"""
+
+DEDUPLICATED_FEED_SQL = f"WITH {_VALID_CTE} SELECT * FROM msgs"
+
+FEED_VALIDATION_SQL = r"""
+WITH msgs AS (SELECT DISTINCT feed_offset, id, op FROM movie_feed),
+checked AS (
+  SELECT feed_offset, id, op,
+         CASE WHEN id IS NULL THEN 'null_id'
+              WHEN NOT regexp_full_match(id, '[0-9]+') THEN 'bad_id'
+              WHEN op IS NULL OR lower(regexp_replace(op, '^\s+|\s+$', '', 'g')) NOT IN ('upsert', 'delete')
+                THEN 'bad_op' END AS reason
+  FROM msgs)
+SELECT feed_offset, id, op, reason IS NULL AS passed, reason FROM checked
+"""
+
+MERGED_SOURCE_SQL = f"WITH {_VALID_CTE}, {_MERGED_CTE} SELECT * FROM merged"
+
+LATE_FEED_MESSAGES_SQL = f"""
+WITH {_VALID_CTE}
+SELECT v.feed_offset, v.id, v.updated_at, v.delivered_at,
+       CAST(floor((epoch_us(v.delivered_at) - epoch_us(v.updated_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM valid v
+WHERE EXISTS (SELECT 1 FROM valid w
+              WHERE w.id = v.id AND w.delivered_at < v.delivered_at
+                AND (w.updated_at > v.updated_at OR (w.updated_at = v.updated_at AND w.feed_offset > v.feed_offset)))
+"""
+
+CHANGE_HISTORY_SQL = f"""
+WITH {_VALID_CTE},
+h AS (SELECT id, feed_offset, op, updated_at AS valid_from,
+             lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at, feed_offset) AS valid_to,
+             row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, feed_offset DESC) AS from_last
+      FROM valid)
+SELECT id, feed_offset, op, valid_from, valid_to, from_last = 1 AS is_current FROM h
+"""
+
+DAILY_CHANGE_COUNTS_SQL = f"""
+WITH {_VALID_CTE}
+SELECT CAST(updated_at AS DATE) AS day, count(*) AS n_messages,
+       count(*) FILTER (WHERE op = 'upsert') AS n_upserts, count(*) FILTER (WHERE op = 'delete') AS n_deletes,
+       count(DISTINCT id) AS n_movies
+FROM valid GROUP BY 1
+"""
+
+DELETED_MOVIES_SQL = f"""
+WITH {_VALID_CTE},
+latest AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, feed_offset DESC) AS rn FROM valid)
+SELECT id, updated_at AS deleted_at, feed_offset FROM latest
+WHERE rn = 1 AND op = 'delete' AND id IN (SELECT id FROM movie_metadata WHERE id IS NOT NULL)
+"""
+
+NEW_MOVIES_SQL = f"""
+WITH {_VALID_CTE}, {_MERGED_CTE},
+first_seen AS (SELECT id, min(updated_at) AS first_seen_at FROM valid WHERE op = 'upsert' GROUP BY id)
+SELECT m.id, f.first_seen_at, m.title
+FROM merged m LEFT JOIN first_seen f USING (id)
+WHERE m.id NOT IN (SELECT id FROM movie_metadata WHERE id IS NOT NULL)
+"""
