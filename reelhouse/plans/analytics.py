@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import release_year, whole_int
+from reelhouse.operators.fanout import fanout_per_movie
 from reelhouse.operators.normalize import COMPANIES, COUNTRIES, GENRES, build_all
 from reelhouse.tables import read_raw_export
 
@@ -117,26 +118,6 @@ def top_rated_per_genre(movies: DataFrame, genres: DataFrame, k: int = 10, min_v
             .select("genre_id", F.col("rank").cast("int"), "movie_tmdb_id", "vote_average", "vote_count"))
 
 
-def fanout_per_movie(movies: DataFrame, genres: DataFrame, companies: DataFrame,
-                     countries: DataFrame) -> DataFrame:
-    """Per distinct key text: its rows, its bridge matches and its wide-view rows.
-
-    Every input is aggregated to one row per key before the joins, so the
-    joins move one row per movie, whatever the fan-out.
-    """
-    m = movies.groupBy("tmdb_id").agg(F.count(F.lit(1)).alias("n_movie_rows")).withColumn(
-        "__k", whole_int("tmdb_id"))
-    g = genres.groupBy(F.col("movie_tmdb_id").alias("__k")).agg(F.count(F.lit(1)).alias("n_genre_rows"))
-    c = companies.groupBy(F.col("movie_tmdb_id").alias("tmdb_id")).agg(F.count(F.lit(1)).alias("n_company_rows"))
-    n = countries.groupBy(F.col("movie_tmdb_id").alias("tmdb_id")).agg(F.count(F.lit(1)).alias("n_country_rows"))
-    out = m.join(c, "tmdb_id", "left").join(n, "tmdb_id", "left").join(g, "__k", "left")
-    cnt = {x: F.coalesce(F.col(x), F.lit(0)).cast("bigint")
-           for x in ("n_movie_rows", "n_genre_rows", "n_company_rows", "n_country_rows")}
-    wide = cnt["n_movie_rows"] * F.greatest(cnt["n_genre_rows"], F.lit(1)) * F.greatest(
-        cnt["n_company_rows"], F.lit(1)) * F.greatest(cnt["n_country_rows"], F.lit(1))
-    return out.select("tmdb_id", *[cnt[x].alias(x) for x in cnt], wide.cast("bigint").alias("n_wide_rows"))
-
-
 def approx_distinct_companies_per_country(companies: DataFrame, countries: DataFrame,
                                           rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct companies on each country's movies."""
