@@ -32,6 +32,31 @@ def prior_max(df: DataFrame, keys: list[str], order: str, block: str, value: Col
     return joined.withColumn(out, result).drop("__v", "__in_block", "__before")
 
 
+def running_total(df: DataFrame, keys: list[str], order: str, block: str, value: Column, out: str,
+                  how: str = "sum", inclusive: bool = True) -> DataFrame:
+    """Add ``out``: the running sum or max of ``value`` within each key, in ``order``.
+
+    ``order`` must be unique within a key.  With ``inclusive=False`` a row sees
+    only the rows before it.  Earlier blocks contribute through one aggregate
+    row per block.
+    """
+    agg = F.sum if how == "sum" else F.max
+    df = df.withColumn("__v", value)
+    end = Window.currentRow if inclusive else -1
+    inner = Window.partitionBy(*keys, block).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    df = df.withColumn("__in_block", agg("__v").over(inner))
+    per_block = df.groupBy(*keys, block).agg(agg("__v").alias("__bagg"))
+    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    per_block = per_block.select(*keys, block, agg("__bagg").over(before).alias("__before"))
+    joined = df.join(per_block, [*keys, block], "left")
+    if how == "sum":
+        result = F.coalesce("__in_block", F.lit(0)) + F.coalesce("__before", F.lit(0))
+    else:
+        result = F.when(F.col("__in_block").isNull(), F.col("__before")).when(
+            F.col("__before").isNull(), F.col("__in_block")).otherwise(F.greatest("__in_block", "__before"))
+    return joined.withColumn(out, result).drop("__v", "__in_block", "__before")
+
+
 def next_value(df: DataFrame, keys: list[str], order: list[str], block: str, value: str, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same key in ``order``; null for the last.
 
