@@ -8,7 +8,9 @@
 
 The merge is one grouped ``max`` over a struct whose leading fields are the
 version order, so it is partially aggregated before the shuffle and a hot
-key collapses to one row per map task.
+key collapses to one row per map task.  Its full result keeps deleted keys as
+tombstones (``op = 'delete'``), so that a later merge still knows that an
+older upsert arriving late must not bring a deleted movie back.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from reelhouse.functions import trim_space
 from reelhouse.tables import RAW_COLUMNS
 
 VALID_OPS = ("upsert", "delete")
+VERSION_COLUMNS = ["version_offset", "version_at"]
 
 
 def normalized_op(c: Column | str = "op") -> Column:
@@ -37,9 +40,35 @@ def valid_messages(msgs: DataFrame) -> DataFrame:
     return msgs.where(F.col("id").isNotNull() & op.isin(*VALID_OPS)).withColumn("op", op)
 
 
-def version_order() -> Column:
-    """The order of a key's versions among messages."""
-    return F.struct(F.col("updated_at"), F.col("feed_offset"))
+def export_versions(export: DataFrame, ts_type: str = "timestamp_ntz") -> DataFrame:
+    """Export rows with a key as versions older than any message."""
+    return export.where(F.col("id").isNotNull()).select(
+        *[F.col(c) for c in RAW_COLUMNS], F.lit(None).cast("bigint").alias("version_offset"),
+        F.lit(None).cast(ts_type).alias("version_at"), F.lit("upsert").alias("op"))
+
+
+def message_versions(valid: DataFrame) -> DataFrame:
+    """Valid messages as versions."""
+    return valid.select(*[F.col(c) for c in RAW_COLUMNS], F.col("feed_offset").cast("bigint").alias("version_offset"),
+                        F.col("updated_at").alias("version_at"), F.col("op"))
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The latest version of each key, deletes included.
+
+    Order: any message beats any export row; messages by ``version_at`` then
+    ``version_offset``; export rows by the tuple of their 24 texts (null lowest).
+    """
+    order = [(F.col("version_at").isNotNull()).alias("__is_msg"), F.col("version_at"), F.col("version_offset"),
+             *[F.col(c) for c in RAW_COLUMNS], F.col("op")]
+    latest = versions.groupBy(F.col("id").alias("__key")).agg(F.max(F.struct(*order)).alias("v"))
+    return latest.select(*[F.col(f"v.{c}").alias(c) for c in RAW_COLUMNS],
+                         *[F.col(f"v.{c}").alias(c) for c in VERSION_COLUMNS], F.col("v.op").alias("op"))
+
+
+def current_rows(latest: DataFrame) -> DataFrame:
+    """Drop tombstones: one row per live key with its 24 columns and version."""
+    return latest.where(F.col("op") != "delete").select(*RAW_COLUMNS, *VERSION_COLUMNS)
 
 
 def merge_into_source(export: DataFrame, valid: DataFrame) -> DataFrame:
@@ -52,18 +81,7 @@ def merge_into_source(export: DataFrame, valid: DataFrame) -> DataFrame:
     for export rows.
     """
     ts_type = valid.schema["updated_at"].dataType.simpleString()
-    raw = [F.col(c) for c in RAW_COLUMNS]
-    ex = export.where(F.col("id").isNotNull()).select(
-        F.lit(0).alias("__src"), F.lit(None).cast(ts_type).alias("version_at"),
-        F.lit(None).cast("bigint").alias("version_offset"), *raw, F.lit("upsert").alias("__op"))
-    msg = valid.select(
-        F.lit(1).alias("__src"), F.col("updated_at").alias("version_at"),
-        F.col("feed_offset").cast("bigint").alias("version_offset"), *raw, F.col("op").alias("__op"))
-    both = ex.unionByName(msg)
-    fields = [c for c in both.columns]
-    latest = both.groupBy(F.col("id").alias("__key")).agg(F.max(F.struct(*fields)).alias("v"))
-    return (latest.where(F.col("v.__op") != "delete")
-            .select(*[F.col(f"v.{c}").alias(c) for c in RAW_COLUMNS], "v.version_offset", "v.version_at"))
+    return current_rows(latest_versions(export_versions(export, ts_type).unionByName(message_versions(valid))))
 
 
 def latest_messages(valid: DataFrame) -> DataFrame:

@@ -92,9 +92,22 @@ def refreshed_tables(export: DataFrame, valid: DataFrame, stored: dict[str, Data
     integer is rebuilt there.
     """
     merged = merge_into_source(export, valid).select(*RAW_COLUMNS)
-    repeated = export.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(
-        F.col("n") > 1).select("id")
-    touched = valid.select("id").union(repeated).distinct()
+    return rebuild_keys(merged, valid.select("id").union(repeated_export_keys(export)).distinct(), stored)
+
+
+def repeated_export_keys(export: DataFrame) -> DataFrame:
+    """Keys held by several export rows; the merge keeps one row for each."""
+    return (export.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > 1).select("id"))
+
+
+def rebuild_keys(source: DataFrame, touched: DataFrame, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace the stored rows of the ``touched`` keys by a build from ``source``.
+
+    ``source`` holds the current raw rows (one per live key); ``touched`` holds
+    the keys whose rows may have changed.  Other stored rows are kept as they are.
+    """
+    merged = source.select(*RAW_COLUMNS)
     touched_ints = touched.select(lenient_int("id").alias("k")).where(F.col("k").isNotNull()).distinct()
     changed_raw = merged.join(touched, "id", "left_semi")
     out = {"movies": stored["movies"].join(touched, F.col("tmdb_id") == touched["id"], "left_anti")
@@ -124,17 +137,24 @@ def incremental_refresh_warehouse(export: DataFrame, feed: DataFrame, target: st
     spark = export.sparkSession
     valid = valid_messages(messages(feed))
     new = refreshed_tables(export, valid, read_warehouse(spark, target))
-    staging = fresh_location(spark, "warehouse-staging")
+    staged = write_rebuilt(new, fresh_location(spark, "warehouse-staging"))
+    stored = {name: write_table(df, target, name, "overwrite") for name, df in staged.items()}
+    return row_counts(stored)
+
+
+WAREHOUSE_ORDER = ["movies", "movie_genres", "genres", "movie_prod_companies", "prod_companies",
+                   "movie_prod_countries", "prod_countries"]
+
+
+def write_rebuilt(new: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write rebuilt tables to a new ``root``: entity and bridges, then dimensions from the written bridges."""
     staged = {}
     for name in ("movies", "movie_genres", "movie_prod_companies", "movie_prod_countries"):
-        staged[name] = write_table(new[name], staging, name)
+        staged[name] = write_table(new[name], root, name)
     for spec in BRIDGES:
-        staged[spec.dimension_table] = write_table(build_dimension(staged[spec.bridge_table], spec), staging,
+        staged[spec.dimension_table] = write_table(build_dimension(staged[spec.bridge_table], spec), root,
                                                    spec.dimension_table)
-    stored = {name: write_table(df, target, name, "overwrite") for name, df in staged.items()}
-    order = ["movies", "movie_genres", "genres", "movie_prod_companies", "prod_companies",
-             "movie_prod_countries", "prod_countries"]
-    return row_counts({t: stored[t] for t in order})
+    return {t: staged[t] for t in WAREHOUSE_ORDER}
 
 
 # Jobs over a folder of input tables -----------------------------------------
