@@ -7,6 +7,7 @@ folder's files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
@@ -55,11 +56,12 @@ def row_counts(stored: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _bare(path: str) -> str:
+    """A path without its scheme and leading slashes (``file:/a`` and ``file:///a`` agree)."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path).lstrip("/")
+
+
 def source_inside(source: DataFrame, root: str) -> bool:
     """True when any file read by ``source`` lies under ``root``."""
-    prefix = root.rstrip("/") + "/"
-    bare = prefix.split("://", 1)[-1].lstrip("/")
-    for f in source.inputFiles():
-        if f.startswith(prefix) or f.split("://", 1)[-1].lstrip("/").startswith(bare):
-            return True
-    return False
+    prefix = _bare(root).rstrip("/") + "/"
+    return any(_bare(f).startswith(prefix) for f in source.inputFiles())
