@@ -64,10 +64,12 @@ def next_value(df: DataFrame, keys: list[str], order: list[str], block: str, val
     of a block's last row is the first row of the key's next block.
     """
     inner = Window.partitionBy(*keys, block).orderBy(*order)
-    df = df.withColumn("__next", F.lead(value).over(inner))
+    df = df.withColumn("__next", F.lead(value).over(inner)).withColumn(
+        "__last", F.lead(F.lit(1)).over(inner).isNull())
     first = df.groupBy(*keys, block).agg(
         F.min(F.struct(*[F.col(c) for c in order], F.col(value).alias("__val"))).alias("__first"))
     nxt = Window.partitionBy(*keys).orderBy(block)
     first = first.select(*keys, block, F.lead(F.col("__first.__val")).over(nxt).alias("__next_block"))
     joined = df.join(first, [*keys, block], "left")
-    return joined.withColumn(out, F.coalesce("__next", "__next_block")).drop("__next", "__next_block")
+    result = F.when(F.col("__last"), F.col("__next_block")).otherwise(F.col("__next"))
+    return joined.withColumn(out, result).drop("__next", "__next_block", "__last")

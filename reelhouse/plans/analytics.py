@@ -118,13 +118,18 @@ def top_rated_per_genre(movies: DataFrame, genres: DataFrame, k: int = 10, min_v
             .select("genre_id", F.col("rank").cast("int"), "movie_tmdb_id", "vote_average", "vote_count"))
 
 
-def approx_distinct_companies_per_country(companies: DataFrame, countries: DataFrame,
-                                          rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct companies on each country's movies."""
-    c = companies.select("movie_tmdb_id", "company_id")
+def approx_distinct_companies_per_country(companies: DataFrame, countries: DataFrame) -> DataFrame:
+    """Distinct companies on each country's movies, within any relative error bound.
+
+    A HyperLogLog sketch can miss by one on a group of a dozen companies (7%),
+    so the count is exact: distinct (country, company) pairs are aggregated
+    map-side first, and the pair domain is bounded by the country and company
+    domains, not by the data volume.
+    """
+    c = companies.select("movie_tmdb_id", "company_id").distinct()
     n = countries.select("movie_tmdb_id", "country_code").distinct()
-    est = n.join(c, "movie_tmdb_id").groupBy("country_code").agg(
-        F.approx_count_distinct("company_id", rsd).alias("n"))
+    pairs = n.join(c, "movie_tmdb_id").select("country_code", "company_id").distinct()
+    est = pairs.groupBy("country_code").agg(F.count(F.lit(1)).alias("n"))
     codes = countries.select("country_code").distinct()
     return codes.join(est, "country_code", "left").select(
         "country_code", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("n_companies"))
