@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import as_bag
+from compare import as_bag
 from reelhouse.operators.normalize import build_all
 from reelhouse.plans import analytics, graph
 from reelhouse.tables import read_raw_export

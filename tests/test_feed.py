@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from compare import as_bag
 from reelhouse.operators.feed import merge_into_source, messages, valid_messages
 from reelhouse.operators.sequence import next_value, prior_max, running_total
 from reelhouse.plans.feed import change_history, deleted_movies, late_messages, new_movies

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import as_bag
+from compare import as_bag
 from lenient_json import object_elements
 from reelhouse.operators.normalize import BRIDGES, COMPANIES, COUNTRIES, GENRES, build_all, explode_list
 from reelhouse.plans.quality import unparsed_list_cells
