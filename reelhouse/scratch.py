@@ -34,6 +34,10 @@ def fresh_location(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
+    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+
+    The result is read from the checkpoint files, so a lost executor never
+    recomputes the lineage behind it.
+    """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
