@@ -11,7 +11,7 @@ from reelhouse.operators.normalize import BRIDGES, build_bridge, build_dimension
 from reelhouse.operators.sequence import next_value, prior_max
 from reelhouse.plans.warehouse import build_warehouse
 from reelhouse.scratch import fresh_location
-from reelhouse.sources.store import read_warehouse, row_counts, write_table
+from reelhouse.sources.store import read_warehouse, row_counts, write_table, write_tables
 from reelhouse.tables import FEED_COLUMNS, MOVIE_FEED, RAW_COLUMNS, read_raw_export, read_table
 
 DAY_MICROS = 86_400_000_000
@@ -138,7 +138,8 @@ def incremental_refresh_warehouse(export: DataFrame, feed: DataFrame, target: st
     valid = valid_messages(messages(feed))
     new = refreshed_tables(export, valid, read_warehouse(spark, target))
     staged = write_rebuilt(new, fresh_location(spark, "warehouse-staging"))
-    stored = {name: write_table(df, target, name, "overwrite") for name, df in staged.items()}
+    stored = write_tables([(df, target, name, "overwrite") for name, df in staged.items()])
+    stored = {t: stored[t] for t in WAREHOUSE_ORDER}
     return row_counts(stored)
 
 
@@ -148,12 +149,10 @@ WAREHOUSE_ORDER = ["movies", "movie_genres", "genres", "movie_prod_companies", "
 
 def write_rebuilt(new: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Write rebuilt tables to a new ``root``: entity and bridges, then dimensions from the written bridges."""
-    staged = {}
-    for name in ("movies", "movie_genres", "movie_prod_companies", "movie_prod_countries"):
-        staged[name] = write_table(new[name], root, name)
-    for spec in BRIDGES:
-        staged[spec.dimension_table] = write_table(build_dimension(staged[spec.bridge_table], spec), root,
-                                                   spec.dimension_table)
+    staged = write_tables([(new[name], root, name, "errorifexists")
+                           for name in ("movies", "movie_genres", "movie_prod_companies", "movie_prod_countries")])
+    staged.update(write_tables([(build_dimension(staged[spec.bridge_table], spec), root, spec.dimension_table,
+                                 "errorifexists") for spec in BRIDGES]))
     return {t: staged[t] for t in WAREHOUSE_ORDER}
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,20 @@ def write_table(df: DataFrame, root: str, table: str, mode: str = "errorifexists
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(items: list[tuple[DataFrame, str, str, str]]) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs; ``items`` are (df, root, table, mode).
+
+    Each write is its own job, so small tables do not wait for one another
+    and the scheduler fills the cluster with their tasks together.
+    """
+    if len(items) == 1:
+        df, root, table, mode = items[0]
+        return {table: write_table(df, root, table, mode)}
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        futures = {item[2]: pool.submit(write_table, *item) for item in items}
+        return {table: f.result() for table, f in futures.items()}
+
+
 def row_counts(stored: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and ``n_rows``, counted from storage in one job."""
     parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
