@@ -11,13 +11,12 @@ checkpoint folder, so a lost executor recomputes at most a few steps.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.scratch import cut_lineage
 
-CHECKPOINT_EVERY = 5
+STEPS_PER_CHECK = 10
 
 
 def incidence(bridge: DataFrame, code: str) -> DataFrame:
@@ -51,7 +50,7 @@ def connected_components(inc: DataFrame, max_iter: int = 200) -> DataFrame:
     return labels.select(F.col("node"), F.col("label").alias("component"))
 
 
-def weighted_rank(inc: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300) -> DataFrame:
+def weighted_rank(inc: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 400) -> DataFrame:
     """``(node, score)``: the stationary vector of the weighted random walk with restarts.
 
     The link weight of two nodes is the number of movies they share, so with
@@ -60,42 +59,53 @@ def weighted_rank(inc: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_
     movies -- ``z(m) = sum of x(a)/deg(a) over nodes a of m``, then
     ``u(b) = sum of z(m) over movies m of b, minus b's own share`` -- so no
     node pair is ever formed.  Nodes without links, and the restart
-    probability, spread their mass uniformly.  Iterates until the L1 change
-    is below ``tol``.
+    probability, spread their mass uniformly.
+
+    Because the restart and the jumps from nodes without links are both
+    uniform, the scores are proportional to the solution of
+    ``y = damping * y P + 1`` where nodes without links pass nothing on; the
+    iteration therefore needs no global sum per step, and ``STEPS_PER_CHECK``
+    steps are chained before each convergence check and checkpoint.  Stops
+    when the L1 change relative to the total is below ``tol``.
     """
     inc = cut_lineage(inc)
     size = inc.groupBy("movie").agg(F.count(F.lit(1)).alias("k"))
     nodes = (inc.join(size, "movie").groupBy("node")
              .agg(F.sum(F.col("k") - 1).alias("deg"), F.count(F.lit(1)).alias("n_movies")))
     nodes = cut_lineage(nodes)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    x = cut_lineage(nodes.select("node", "deg", "n_movies", F.lit(1.0 / n).alias("x")))
-    dangling = x.where(F.col("deg") == 0).agg(F.coalesce(F.sum("x"), F.lit(0.0))).first()[0]
-    previous = []
-    for i in range(max_iter):
-        y = x.where(F.col("deg") > 0).select("node", (F.col("x") / F.col("deg")).alias("y"))
-        z = inc.join(y, "node").groupBy("movie").agg(F.sum("y").alias("z"))
-        u = inc.join(z, "movie").groupBy("node").agg(F.sum("z").alias("u"))
-        base = (1.0 - damping + damping * dangling) / n
-        nxt = (x.join(u, "node", "left").join(y, "node", "left")
-               .select("node", "deg", "n_movies", "x",
-                       (F.lit(base) + F.lit(damping) * (F.coalesce("u", F.lit(0.0))
-                        - F.coalesce("y", F.lit(0.0)) * F.col("n_movies"))).alias("x_new")))
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            nxt = cut_lineage(nxt)
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        stats = nxt.agg(F.sum(F.abs(F.col("x_new") - F.col("x"))).alias("delta"),
-                        F.sum(F.when(F.col("deg") == 0, F.col("x_new")).otherwise(0.0)).alias("dangling")).first()
-        for old in previous:
-            old.unpersist()
-        previous = [nxt]
-        x = nxt.select("node", "deg", "n_movies", F.col("x_new").alias("x"))
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
+    linked = cut_lineage(inc.join(nodes.where(F.col("deg") > 0).select("node", "deg"), "node"))
+    y = cut_lineage(nodes.select("node", F.lit(1.0).alias("y")))
+    ratio = damping ** 2 / (1.0 - damping ** 2)
+    for _ in range(0, max_iter, STEPS_PER_CHECK):
+        step = y
+        for _ in range(STEPS_PER_CHECK - 2):
+            step = _rank_step(linked, nodes, step, damping)
+        two_on = _rank_step(linked, nodes, _rank_step(linked, nodes, step, damping), damping)
+        # Within each connected component the slowest error terms (eigenvalues
+        # +1 and -1 of the walk) shrink by exactly damping**2 every two steps;
+        # extrapolating over two steps removes them.
+        step = two_on.join(step.withColumnRenamed("y", "y_before"), "node").select(
+            "node", (F.col("y") + F.lit(ratio) * (F.col("y") - F.col("y_before"))).alias("y"))
+        step = cut_lineage(step.join(y.withColumnRenamed("y", "y_prev"), "node"))
+        stats = step.agg(F.sum(F.abs(F.col("y") - F.col("y_prev"))).alias("delta"),
+                         F.sum("y").alias("total")).first()
+        y = step.select("node", "y")
+        if stats["total"] is None or stats["delta"] <= tol * stats["total"]:
             break
-    # The scores sum to one up to rounding; rescale so they do exactly.
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
+    total = y.agg(F.sum("y")).first()[0] or 1.0
+    return y.select("node", (F.col("y") / F.lit(total)).alias("score"))
+
+
+def _rank_step(linked: DataFrame, nodes: DataFrame, y: DataFrame, damping: float) -> DataFrame:
+    """One step of ``y = damping * y P + 1``, routed through the movies.
+
+    ``linked`` is the incidence of linked nodes with their degree.  Each
+    movie's total share is a window sum over its own incidence rows, and every
+    row passes that total minus its own share back to its node.  The previous
+    vector is read once, so chained steps keep a linear plan.
+    """
+    rows = linked.join(y, "node").withColumn("w", F.col("y") / F.col("deg"))
+    rows = rows.withColumn("z", F.sum("w").over(Window.partitionBy("movie")))
+    u = rows.groupBy("node").agg(F.sum(F.col("z") - F.col("w")).alias("u"))
+    new = F.lit(1.0) + F.lit(damping) * F.coalesce("u", F.lit(0.0))
+    return nodes.select("node").join(u, "node", "left").select("node", new.alias("y"))
