@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from compare import as_bag
 from reelhouse.operators.normalize import build_all
 from reelhouse.scratch import fresh_location
 from reelhouse.sources.csv import parse_csv_lines, read_csv_files
@@ -62,6 +63,6 @@ def test_files_and_lines_agree(spark):
     os.makedirs(local)
     with open(os.path.join(local, "export_1.csv"), "w", encoding="utf-8") as f:
         f.write("\n".join([HEADER, *RECORDS]) + "\n")
-    from_files = sorted(tuple(r) for r in read_csv_files(spark, folder, rfc4180=True).collect())
-    from_lines = sorted(tuple(r) for r in parse_csv_lines(_lines(spark), rfc4180=True).collect())
+    from_files = as_bag(read_csv_files(spark, folder, rfc4180=True).collect())
+    from_lines = as_bag(parse_csv_lines(_lines(spark), rfc4180=True).collect())
     assert from_files == from_lines
