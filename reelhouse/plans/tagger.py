@@ -89,8 +89,8 @@ def holdout_accuracy(tags: DataFrame, genres: DataFrame) -> float:
     truth = genres.select("movie_tmdb_id", "genre_id").distinct().withColumn("hit", F.lit(1))
     first = tags.where((F.col("rank") == 1) & is_held_out()).join(
         genres.select("movie_tmdb_id").distinct(), "movie_tmdb_id")
-    judged = first.join(truth, ["movie_tmdb_id", "genre_id"], "left")
-    row = judged.agg(F.avg(F.coalesce("hit", F.lit(0)).cast("double")).alias("acc")).first()
+    marked = first.join(truth, ["movie_tmdb_id", "genre_id"], "left")
+    row = marked.agg(F.avg(F.coalesce("hit", F.lit(0)).cast("double")).alias("acc")).first()
     return row["acc"] or 0.0
 
 
