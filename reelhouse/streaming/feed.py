@@ -24,6 +24,7 @@ from reelhouse.functions import epoch_micros, utc_day, utc_hour
 from reelhouse.operators.feed import current_rows, export_versions, latest_versions, message_versions, valid_messages
 from reelhouse.operators.sequence import prior_max
 from reelhouse.plans.feed import WAREHOUSE_ORDER, rebuild_keys, repeated_export_keys, write_rebuilt
+from reelhouse.plans.feed_files import stored_versions
 from reelhouse.plans.warehouse import build_warehouse
 from reelhouse.sources.store import read_warehouse, row_counts
 from reelhouse.streaming.commits import CommitLog
@@ -66,31 +67,37 @@ def _batch_versions(batch: DataFrame) -> DataFrame:
 
 
 def run_feed_upsert(spark: SparkSession, export: DataFrame, landing: str, root: str, schema: T.StructType,
-                    max_files: int = 10) -> DataFrame:
+                    max_files: int = 10, compact_every: int = 10) -> DataFrame:
     """Keep ``root``'s source table current by upserting each micro-batch of the feed.
 
-    Each batch writes a new snapshot of the latest version per key (deletes
-    kept as tombstones, so a late older upsert cannot revive a deleted key)
-    and commits it.  Returns the live rows of the last committed snapshot.
+    The stored table is a base of versions plus one delta per committed batch
+    (only that batch's messages, so a batch writes in proportion to its own
+    size); every ``compact_every`` batches the deltas are merged into a new
+    base.  Deletes stay as tombstones, so a late older upsert cannot revive a
+    deleted key.  Returns the live rows after the last committed batch.
     """
     log = CommitLog(spark, root)
     ts_type = schema["updated_at"].dataType.simpleString()
     if log.latest() is None:
-        first = log.new_folder("source", -1)
+        first = log.new_folder("base", -1)
         latest_versions(export_versions(export, ts_type)).write.parquet(first)
-        log.commit(-1, source=first)
+        log.commit(-1, base=first, deltas=[])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
-        current = spark.read.parquet(log.latest()["source"])
-        merged = latest_versions(current.unionByName(_batch_versions(batch)))
-        path = log.new_folder("source", batch_id)
-        merged.write.parquet(path)
-        log.commit(batch_id, source=path)
+        state = log.latest()
+        delta = log.new_folder("deltas", batch_id)
+        _batch_versions(batch).write.parquet(delta)
+        deltas, base = state["deltas"] + [delta], state["base"]
+        if len(deltas) >= compact_every:
+            base = log.new_folder("base", batch_id)
+            stored_versions(spark, {"base": state["base"], "deltas": deltas}, ts_type).write.parquet(base)
+            deltas = []
+        log.commit(batch_id, base=base, deltas=deltas)
 
     _drain(deduplicated(feed_stream(spark, landing, schema, max_files)), f"{root}/_checkpoint", apply)
-    return current_rows(spark.read.parquet(log.latest()["source"]))
+    return current_rows(stored_versions(spark, log.latest(), ts_type))
 
 
 def run_refresh_warehouse(spark: SparkSession, export: DataFrame, landing: str, root: str,
