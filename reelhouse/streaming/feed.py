@@ -101,7 +101,7 @@ def run_feed_upsert(spark: SparkSession, export: DataFrame, landing: str, root:
 
 
 def run_refresh_warehouse(spark: SparkSession, export: DataFrame, landing: str, root: str,
-                          schema: T.StructType, max_files: int = 10) -> DataFrame:
+                          schema: T.StructType, max_files: int = 10, compact_every: int = 10) -> DataFrame:
     """Keep the seven warehouse tables current from the feed stream.
 
     The first commit holds the warehouse built from ``export`` and the export's
@@ -113,28 +113,31 @@ def run_refresh_warehouse(spark: SparkSession, export: DataFrame, landing: str,
     log = CommitLog(spark, root)
     ts_type = schema["updated_at"].dataType.simpleString()
     if log.latest() is None:
-        source = log.new_folder("source", -1)
-        latest_versions(export_versions(export, ts_type)).write.parquet(source)
+        base = log.new_folder("base", -1)
+        latest_versions(export_versions(export, ts_type)).write.parquet(base)
         tables = log.new_folder("warehouse", -1)
         build_warehouse(export, tables).collect()
-        log.commit(-1, source=source, warehouse=tables, collapsed=False)
+        log.commit(-1, base=base, deltas=[], warehouse=tables, collapsed=False)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
         last = log.latest()
-        versions = spark.read.parquet(last["source"])
-        merged = latest_versions(versions.unionByName(_batch_versions(batch)))
-        source = log.new_folder("source", batch_id)
-        merged.write.parquet(source)
-        merged = spark.read.parquet(source)
+        delta = log.new_folder("deltas", batch_id)
+        _batch_versions(batch).write.parquet(delta)
+        deltas, base = last["deltas"] + [delta], last["base"]
+        if len(deltas) >= compact_every:
+            base = log.new_folder("base", batch_id)
+            stored_versions(spark, {"base": last["base"], "deltas": deltas}, ts_type).write.parquet(base)
+            deltas = []
+        merged = stored_versions(spark, {"base": base, "deltas": deltas}, ts_type)
         touched = valid_messages(batch).select("id")
         if not last["collapsed"]:
             touched = touched.union(repeated_export_keys(export))
         new = rebuild_keys(current_rows(merged), touched.distinct(), read_warehouse(spark, last["warehouse"]))
         tables = log.new_folder("warehouse", batch_id)
         write_rebuilt(new, tables)
-        log.commit(batch_id, source=source, warehouse=tables, collapsed=True)
+        log.commit(batch_id, base=base, deltas=deltas, warehouse=tables, collapsed=True)
 
     _drain(deduplicated(feed_stream(spark, landing, schema, max_files)), f"{root}/_checkpoint", apply)
     stored = read_warehouse(spark, log.latest()["warehouse"])
