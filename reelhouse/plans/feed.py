@@ -65,6 +65,20 @@ def daily_change_counts(valid: DataFrame) -> DataFrame:
         F.sum("d").cast("bigint").alias("n_deletes"), F.count(F.lit(1)).cast("bigint").alias("n_movies"))
 
 
+def key_lag(valid: DataFrame) -> DataFrame:
+    """Per key: valid messages and the least, mean and greatest arrival lag in whole seconds.
+
+    The lag of a message is ``delivered_at - updated_at``, rounded down; keys
+    with large lags point at sources that deliver late.
+    """
+    lag = F.floor((epoch_micros("delivered_at") - epoch_micros("updated_at")) / 1_000_000)
+    return valid.groupBy("id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_messages"),
+        F.min(lag).cast("bigint").alias("min_lag_seconds"),
+        F.avg(lag).cast("double").alias("avg_lag_seconds"),
+        F.max(lag).cast("bigint").alias("max_lag_seconds"))
+
+
 def export_keys(export: DataFrame) -> DataFrame:
     return export.where(F.col("id").isNotNull()).select("id").distinct()
 
@@ -189,6 +203,10 @@ def movie_change_history_job(spark, base_dir):
                        "movie_change_history")
 
 
+def feed_key_lag_job(spark, base_dir):
+    return key_lag(_valid(spark, base_dir))
+
+
 def feed_daily_change_counts_job(spark, base_dir):
     return daily_change_counts(_valid(spark, base_dir))
 
@@ -278,6 +296,14 @@ SELECT CAST(updated_at AS DATE) AS day, count(*) AS n_messages,
 FROM valid GROUP BY 1
 """
 
+KEY_LAG_SQL = f"""
+WITH {_VALID_CTE},
+lags AS (SELECT id, floor((epoch_us(delivered_at) - epoch_us(updated_at)) / 1000000) AS lag FROM valid)
+SELECT id, count(*) AS n_messages, CAST(min(lag) AS BIGINT) AS min_lag_seconds,
+       CAST(avg(lag) AS DOUBLE) AS avg_lag_seconds, CAST(max(lag) AS BIGINT) AS max_lag_seconds
+FROM lags GROUP BY id
+"""
+
 DELETED_MOVIES_SQL = f"""
 WITH {_VALID_CTE},
 latest AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, feed_offset DESC) AS rn FROM valid)
