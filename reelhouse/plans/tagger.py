@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.normalize import build_all
 from reelhouse.plans.analytics import movie_facts
+from reelhouse.scratch import cut_lineage
 from reelhouse.tables import read_raw_export
 
 HOLDOUT_MODULUS = 5
@@ -94,6 +95,35 @@ def holdout_accuracy(tags: DataFrame, genres: DataFrame) -> float:
     return row["acc"] or 0.0
 
 
+def tagger_quality(tags: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per genre, on held-out movies with genres: first-tag precision and recall.
+
+    ``n_tagged`` movies got the genre as first tag, ``n_correct`` of them carry
+    it, ``n_actual`` held-out movies carry it; precision is correct/tagged and
+    recall is correct/actual (null when the denominator is zero).
+    """
+    truth = genres.select("movie_tmdb_id", "genre_id").distinct().where(is_held_out())
+    labelled = truth.select("movie_tmdb_id").distinct()
+    first = tags.where(F.col("rank") == 1).join(labelled, "movie_tmdb_id").select("movie_tmdb_id", "genre_id")
+    hits = first.join(truth, ["movie_tmdb_id", "genre_id"])
+    tagged = first.groupBy("genre_id").agg(F.count(F.lit(1)).alias("n_tagged"))
+    correct = hits.groupBy("genre_id").agg(F.count(F.lit(1)).alias("n_correct"))
+    actual = truth.groupBy("genre_id").agg(F.count(F.lit(1)).alias("n_actual"))
+    out = actual.join(tagged, "genre_id", "full").join(correct, "genre_id", "left")
+    n = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("n_tagged", "n_correct", "n_actual")}
+    return out.select(
+        "genre_id", n["n_tagged"].alias("n_tagged"), n["n_correct"].alias("n_correct"),
+        n["n_actual"].alias("n_actual"),
+        F.when(n["n_tagged"] > 0, n["n_correct"] / n["n_tagged"]).alias("precision"),
+        F.when(n["n_actual"] > 0, n["n_correct"] / n["n_actual"]).alias("recall"))
+
+
+def genre_tagger_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = build_all(read_raw_export(spark, base_dir))
+    tags = cut_lineage(genre_tagger(tables["movies"], tables["movie_genres"]))
+    return tagger_quality(tags, tables["movie_genres"])
+
+
 def genre_tagger_job(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = build_all(read_raw_export(spark, base_dir))
     return genre_tagger(tables["movies"], tables["movie_genres"])

@@ -27,4 +27,10 @@ def test_tags_are_ranked_scores_and_beat_the_bar(spark, data_root):
     docs = tagger.movie_documents(tables["movies"])
     with_overview = {r.movie_tmdb_id for r in docs.where(F.col("has_overview")).select("movie_tmdb_id").collect()}
     assert set(by_movie) == with_overview
-    assert tagger.holdout_accuracy(tags, tables["movie_genres"]) >= 0.7
+    accuracy = tagger.holdout_accuracy(tags, tables["movie_genres"])
+    assert accuracy >= 0.7
+    quality = tagger.tagger_quality(tags, tables["movie_genres"]).collect()
+    tagged = sum(r.n_tagged for r in quality)
+    assert tagged > 0 and abs(sum(r.n_correct for r in quality) / tagged - accuracy) < 1e-9
+    assert all(r.precision is None or 0.0 <= r.precision <= 1.0 for r in quality)
+    assert all(r.recall is None or 0.0 <= r.recall <= 1.0 for r in quality)
