@@ -15,6 +15,8 @@ def _plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
+    # Other tests cache the same plans; a cached plan reads memory instead of the files.
+    spark.catalog.clearCache()
     return build_all(read_raw_export(spark, f"{data_root}/sf0.001"))
 
 
