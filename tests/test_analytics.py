@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -78,6 +79,30 @@ def test_approx_distinct_companies_within_five_percent(tables):
         assert abs(got[code] - len(s)) <= 0.05 * len(s)
 
 
+def test_runtime_quantiles_within_two_percent(tables):
+    runtime = {}
+    for r in analytics.movie_facts(tables["movies"]).select("movie_tmdb_id", "runtime").collect():
+        try:
+            v = float(r.runtime)
+        except (TypeError, ValueError):
+            continue
+        if r.movie_tmdb_id not in runtime or v > runtime[r.movie_tmdb_id]:
+            runtime[r.movie_tmdb_id] = v
+    per = defaultdict(list)
+    for r in tables["movie_genres"].select("movie_tmdb_id", "genre_id").distinct().collect():
+        v = runtime.get(r.movie_tmdb_id)
+        if v is not None and v > 0:
+            per[r.genre_id].append(v)
+    got = {r.genre_id: (r.p50, r.p90) for r in analytics.approx_runtime_quantiles_by_genre(
+        tables["movies"], tables["movie_genres"]).collect()}
+    assert set(got) == set(per)
+    for g, vals in per.items():
+        vals.sort()
+        for i, q in enumerate((0.5, 0.9)):
+            exact = vals[math.ceil(q * len(vals)) - 1]
+            assert abs(got[g][i] - exact) <= 0.02 * exact
+
+
 def test_components_match_union_find(tables):
     sets = _sets(tables["movie_prod_countries"], "country_code")
     parent = {}
