@@ -33,6 +33,39 @@ def test_pair_counts(tables):
     assert {(r.a, r.b): r.n_movies for r in got} == dict(exp)
 
 
+def test_movie_counts(tables):
+    rows = tables["movie_genres"].collect()
+    movies, n = defaultdict(set), Counter()
+    for r in rows:
+        movies[(r.genre_id, r.genre_name)].add(r.movie_tmdb_id)
+        n[(r.genre_id, r.genre_name)] += 1
+    got = {(r.genre_id, r.genre_name): (r.n_movies, r.n_rows) for r in
+           analytics.movie_counts(tables["movie_genres"], ["genre_id", "genre_name"]).collect()}
+    assert got == {k: (len(v), n[k]) for k, v in movies.items()}
+
+
+def test_company_country_counts(tables):
+    comp = _sets(tables["movie_prod_companies"], "company_id")
+    ctry = _sets(tables["movie_prod_countries"], "country_code")
+    exp = Counter((c, n) for m in comp for c in comp[m] for n in ctry.get(m, ()))
+    got = {(r.company_id, r.country_code): r.n_movies for r in analytics.company_country_counts(
+        tables["movie_prod_companies"], tables["movie_prod_countries"]).collect()}
+    assert got == dict(exp)
+
+
+def test_name_variants(tables):
+    from reelhouse.plans.quality import name_variants
+
+    names, movies = defaultdict(set), defaultdict(set)
+    for r in tables["movie_prod_companies"].collect():
+        names[r.company_id].add(r.company_name)
+        movies[r.company_id].add(r.movie_tmdb_id)
+    exp = {c: (sorted(v), len(movies[c])) for c, v in names.items() if len(v) >= 2}
+    got = {r.company_id: (list(r.names), r.n_movies) for r in
+           name_variants(tables["movie_prod_companies"], "company_id", "company_name").collect()}
+    assert got == exp
+
+
 def test_top_companies(tables):
     sets = _sets(tables["movie_prod_companies"], "company_id")
     counts = Counter(c for s in sets.values() for c in s)

@@ -81,6 +81,28 @@ def test_budget_revenue_by_genre(data):
         assert abs(row.avg_ratio - sum(r / b for b, r in vals) / len(vals)) <= 1e-9 * max(1.0, row.avg_ratio)
 
 
+def test_fuzzy_duplicate_titles(spark, base_dir):
+    import unicodedata
+
+    from reelhouse.plans.quality import fuzzy_duplicate_titles
+
+    raw = read_raw_export(spark, base_dir)
+    groups = defaultdict(set)
+    for r in raw.select("id", "title", "release_date").collect():
+        if r.id is None or r.title is None or r.release_date is None:
+            continue
+        year = r.release_date[:4]
+        if not re.fullmatch(r"[0-9]{4}", year):
+            continue
+        t = "".join(ch for ch in unicodedata.normalize("NFKD", r.title) if not unicodedata.combining(ch)).casefold()
+        t = " ".join("".join(ch if ch.isalnum() else " " for ch in t).split())
+        if t:
+            groups[(t, year)].add(r.id)
+    exp = {k: (sorted(v), len(v)) for k, v in groups.items() if len(v) >= 2}
+    got = {(r.norm_title, r.release_year): (list(r.ids), r.n_ids) for r in fuzzy_duplicate_titles(raw).collect()}
+    assert got == exp
+
+
 def test_top_rated_per_genre(data):
     tables, rows, pairs = data
 
