@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks: bridges, search, feed merge, ordered scans, graphs, request counting."""
