@@ -74,13 +74,15 @@ def weighted_rank(inc: DataFrame, damping: float = 0.85, tol: float = 1e-11, max
              .agg(F.sum(F.col("k") - 1).alias("deg"), F.count(F.lit(1)).alias("n_movies")))
     nodes = cut_lineage(nodes)
     linked = cut_lineage(inc.join(nodes.where(F.col("deg") > 0).select("node", "deg"), "node"))
-    y = cut_lineage(nodes.select("node", F.lit(1.0).alias("y")))
+    # Nodes without links only ever receive the restart share (y = 1), so the
+    # iteration carries the linked nodes alone and adds the others at the end.
+    y = cut_lineage(nodes.where(F.col("deg") > 0).select("node", F.lit(1.0).alias("y")))
     ratio = damping ** 2 / (1.0 - damping ** 2)
     for _ in range(0, max_iter, STEPS_PER_CHECK):
         step = y
         for _ in range(STEPS_PER_CHECK - 2):
-            step = _rank_step(linked, nodes, step, damping)
-        two_on = _rank_step(linked, nodes, _rank_step(linked, nodes, step, damping), damping)
+            step = _rank_step(linked, step, damping)
+        two_on = _rank_step(linked, _rank_step(linked, step, damping), damping)
         # Within each connected component the slowest error terms (eigenvalues
         # +1 and -1 of the walk) shrink by exactly damping**2 every two steps;
         # extrapolating over two steps removes them.
@@ -92,11 +94,12 @@ def weighted_rank(inc: DataFrame, damping: float = 0.85, tol: float = 1e-11, max
         y = step.select("node", "y")
         if stats["total"] is None or stats["delta"] <= tol * stats["total"]:
             break
+    y = y.unionByName(nodes.where(F.col("deg") == 0).select("node", F.lit(1.0).alias("y")))
     total = y.agg(F.sum("y")).first()[0] or 1.0
     return y.select("node", (F.col("y") / F.lit(total)).alias("score"))
 
 
-def _rank_step(linked: DataFrame, nodes: DataFrame, y: DataFrame, damping: float) -> DataFrame:
+def _rank_step(linked: DataFrame, y: DataFrame, damping: float) -> DataFrame:
     """One step of ``y = damping * y P + 1``, routed through the movies.
 
     ``linked`` is the incidence of linked nodes with their degree.  Each
@@ -107,5 +110,4 @@ def _rank_step(linked: DataFrame, nodes: DataFrame, y: DataFrame, damping: float
     rows = linked.join(y, "node").withColumn("w", F.col("y") / F.col("deg"))
     rows = rows.withColumn("z", F.sum("w").over(Window.partitionBy("movie")))
     u = rows.groupBy("node").agg(F.sum(F.col("z") - F.col("w")).alias("u"))
-    new = F.lit(1.0) + F.lit(damping) * F.coalesce("u", F.lit(0.0))
-    return nodes.select("node").join(u, "node", "left").select("node", new.alias("y"))
+    return u.select("node", (F.lit(1.0) + F.lit(damping) * F.col("u")).alias("y"))
