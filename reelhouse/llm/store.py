@@ -1,0 +1,14 @@
+"""Intermediate tables in the shared checkpoint folder, so that a lost executor costs one stage at most."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from reelhouse.scratch import fresh_location
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it back."""
+    path = fresh_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
