@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HELD_OUT_FOLDS = 5
+SHARES = 32
 
 
 def held_out(doc_id: Column) -> Column:
@@ -25,12 +26,14 @@ def sample_ids(labelled: DataFrame, label: str, most: int) -> DataFrame:
     """``(doc_id, label)`` of at most ``most`` documents for each non-null label, the same ones on every run.
 
     The result has ``most`` rows for each label at most, so it may be broadcast.
-    The rank is applied before rows move, so a label held by most rows is no hot task.
+    Ids are ranked within ``SHARES`` hash shares of a label, each of which gives as
+    many rows, so a label that most rows have is no hot task.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    share = F.pmod(F.xxhash64("doc_id", F.lit(label)), F.lit(SHARES))
+    order = Window.partitionBy(label, "share").orderBy(F.xxhash64("doc_id"), "doc_id")
     ranked = (labelled.select("doc_id", label).where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-              .withColumn("place", F.row_number().over(order)))
-    return ranked.where(F.col("place") <= most).groupBy("doc_id").agg(F.min(label).alias(label))
+              .withColumn("share", share).withColumn("place", F.row_number().over(order)))
+    return ranked.where(F.col("place") <= max(1, most // SHARES)).groupBy("doc_id").agg(F.min(label).alias(label))
 
 
 def map_arrow(df: DataFrame, columns: list[str], f: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
