@@ -9,7 +9,8 @@ Documents that share a table key are candidates.  A group of copies may be
 huge, so its pairs are never listed: in every round each group names a few
 leaders, members that are not yet in a leader's component are compared with it
 on their whole sets, and confirmed links merge components.  Groups that lie in
-one component drop out.  Rounds with new leaders go on until one finds no link.
+one component drop out, and the others split by one more band, so that later
+leaders meet their closest members.  Rounds go on until one finds no link.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.samples import map_arrow
 from reelhouse.llm.store import stored
-from reelhouse.llm.texts import find_words, hash_ranges, mix, slices, windows
+from reelhouse.llm.texts import LOWER_VALUES, find_words, hash_ranges, mix, slices, windows
 from reelhouse.operators.graph import connected_components
 from reelhouse.tables import read_table
 
@@ -31,7 +32,7 @@ WORDS = 5
 SIMILARITY_PERCENT = 80
 BANDS = 8
 BAND_HASHES = 3
-LEADERS = 8
+LEADERS = 3
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +41,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     A text of fewer words has one shingle, its whole word sequence.
     """
     starts, ends, counts = find_words(data, offsets)
-    hashes = hash_ranges(data, starts, ends, lower=True)
+    hashes = hash_ranges(data, starts, ends, LOWER_VALUES)
     doc = np.repeat(np.arange(len(counts)), counts)
     parts = []
     for size in range(1, words + 1):
@@ -102,15 +103,19 @@ def whole_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return map_arrow(chosen, ["node", "text"], run, f"node {docs.schema['doc_id'].dataType.simpleString()}, shingles array<bigint>")
 
 
-def shared_keys(nodes: DataFrame, bands: int, band_hashes: int) -> DataFrame:
+def band_keys(bands: int, band_hashes: int) -> Column:
+    """The keys of all ``2 * bands`` bands of a ``minhash`` column."""
+    return F.transform(F.sequence(F.lit(0), F.lit(2 * bands - 1)), lambda i: F.xxhash64(
+        i, F.slice("minhash", i * band_hashes + 1, F.lit(band_hashes))))
+
+
+def shared_keys(nodes: DataFrame, bands: int) -> DataFrame:
     """``(key, node)`` for every table key that two nodes or more have.
 
     Bands that no other node has are dropped first: without one shared band of
     either collection no combined key can be shared.
     """
-    band = F.transform(F.sequence(F.lit(0), F.lit(2 * bands - 1)), lambda i: F.xxhash64(
-        i, F.slice("minhash", i * band_hashes + 1, F.lit(band_hashes))))
-    rows = nodes.select("node", F.posexplode(band).alias("place", "band"))
+    rows = nodes.select("node", F.posexplode("bands").alias("place", "band"))
     common = rows.groupBy("band").count().where("count > 1").select("band")
     shared = rows.join(common, "band").groupBy("node").agg(
         F.collect_set(F.when(F.col("place") < bands, F.col("band"))).alias("left"),  # ``bands`` at most
@@ -124,7 +129,9 @@ def shared_keys(nodes: DataFrame, bands: int, band_hashes: int) -> DataFrame:
 
 def compared_pairs(keys: DataFrame, labels: DataFrame, leaders: int, turn: int, percent: int) -> DataFrame:
     """Pairs of a group's member and one of its ``leaders`` from another component; sizes must allow the similarity."""
-    rows = keys.join(labels, "node")
+    longer = F.xxhash64("key", F.element_at("bands", F.lit(turn * 5) % F.size("bands") + 1))
+    rows = keys.join(labels, "node").select(
+        (longer if turn else F.col("key")).alias("key"), "node", "label", "n")
     first = [F.min(F.struct(F.xxhash64("node", F.lit(turn * 1000 + k)).alias("order"), "node", "label", "n")).alias(f"l{k}")
              for k in range(leaders)]
     open_groups = (rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), *first)
@@ -157,10 +164,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILARI
     """
     sketches = stored(sketch(docs, words, 2 * bands * band_hashes), "sketches")
     nodes = stored(sketches.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("node"), F.max("n_shingles").alias("n"), F.first("minhash").alias("minhash")), "nodes")
-    keys = stored(shared_keys(nodes, bands, band_hashes), "keys")
+        F.min("doc_id").alias("node"), F.max("n_shingles").alias("n"), F.first("minhash").alias("minhash"))
+        .withColumn("bands", band_keys(bands, band_hashes)).drop("minhash"), "nodes")
+    keys = stored(shared_keys(nodes, bands), "keys")
     labels = stored(nodes.join(keys.select("node").distinct(), "node", "left_semi")
-                    .select("node", F.col("node").alias("label"), "n"), "labels")
+                    .select("node", F.col("node").alias("label"), "n", "bands"), "labels")
     sets = stored(whole_sets(docs, labels, words), "shingles")
     turn = 0
     while True:
@@ -175,7 +183,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILARI
                             F.concat_ws(" ", "label_a", "label_b").alias("movie"))
         merged = connected_components(ends).select(F.col("node").alias("label"), "component")
         labels = stored(labels.join(merged, "label", "left").select(
-            "node", F.coalesce("component", "label").alias("label"), "n"), "labels")
+            "node", F.coalesce("component", "label").alias("label"), "n", "bands"), "labels")
         turn += 1
     found = nodes.select("set_id", "node").join(labels.select("node", "label").distinct(), "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "node", "doc_id"))

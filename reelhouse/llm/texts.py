@@ -23,6 +23,9 @@ FACTOR = 0x9E3779B97F4A7C15
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: What separates words of letters and digits: all other ASCII characters.  Other alphabets' bytes are word parts.
+IS_BREAK = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
@@ -38,6 +41,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(FACTOR))
 LOWER_VALUES = BYTE_VALUES.copy()
 LOWER_VALUES[65:91] = BYTE_VALUES[97:123]
+#: Accented Latin letters count alike in either case too: their second bytes differ by 32.
+FOLDED_VALUES = LOWER_VALUES.copy()
+FOLDED_VALUES[0x80:0x9F] = BYTE_VALUES[0xA0:0xBF]
 
 
 class Powers:
@@ -80,10 +86,10 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         row = end
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def find_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(starts, ends, counts)``: byte ranges of all words, and the number of words of each text."""
     inside = np.empty(len(data) + 1, bool)
-    np.logical_not(IS_SPACE[data], out=inside[:-1])
+    np.logical_not(breaks[data], out=inside[:-1])
     inside[-1] = False
     before = np.empty(len(data) + 1, bool)
     before[0] = False
@@ -98,9 +104,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.diff(np.searchsorted(starts, offsets))
 
 
-def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of each byte range; ranges are in order and don't overlap.  ``lower`` folds A-Z to a-z."""
-    values = LOWER_VALUES if lower else BYTE_VALUES
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """A 64-bit hash of each byte range; ranges are in order and don't overlap.  ``values`` may fold letters' case."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
@@ -127,3 +132,10 @@ def windows(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarr
     left = np.repeat(np.cumsum(counts), counts)[:n] - np.arange(n)  # words from here to the end of the text
     at = np.flatnonzero(left >= size)
     return at, mix(out[at])
+
+
+def plain_words(text: str) -> np.ndarray:
+    """Hashes of the words of letters and digits of one text, whatever their case."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    starts, ends, _ = find_words(data, np.array([0, len(data)]), IS_BREAK)
+    return hash_ranges(data, starts, ends, FOLDED_VALUES)
