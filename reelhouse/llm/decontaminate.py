@@ -8,7 +8,8 @@ wanted recall.
 
 Windows of an item's size are embedded wherever a document has an item's phrase
 in the place it has in the item.  This leaves out only windows that can't match:
-within the allowed number of edits, at least one phrase of an item stays whole.
+each edit breaks no more phrases than a phrase has words, so a match keeps a known
+number of an item's phrases, near their places.
 Windows that share a key with an item are then aligned with it exactly.
 """
 
@@ -20,8 +21,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from reelhouse.llm.samples import map_arrow
 from reelhouse.llm.texts import FACTOR, FOLDED_VALUES, IS_BREAK, find_words, hash_ranges, mix, plain_words, slices, windows
@@ -116,17 +118,21 @@ def phrase_filter(phrases: dict[int, set]) -> np.ndarray:
 def find_items(words: np.ndarray, counts: np.ndarray, index: ItemIndex, filters: dict[int, np.ndarray]) -> list[tuple[int, int, int, int, int]]:
     """``(text, item, edits, first word, end word)`` of the best match of every item that a text holds."""
     bounds = np.concatenate([[0], np.cumsum(counts)])
-    wanted = defaultdict(set)  # size -> starts
+    wanted = defaultdict(list)  # size -> starts, one for each phrase found
     for length, phrases in index.phrases.items():
         at, found = windows(words, counts, length)
         maybe = np.flatnonzero(filters[length][found >> np.uint64(64 - FILTER_BITS)])
         for place, phrase in zip(at[maybe].tolist(), found[maybe].tolist()):
             for offset, size in phrases.get(phrase, ()):
-                wanted[size].add(place - offset)
+                wanted[size].append(place - offset)
     pairs = set()
     for size, starts in wanted.items():
-        starts = np.array(sorted(starts))
-        starts = starts[(starts > -size) & (starts < len(words))]
+        starts = np.sort(np.array(starts))
+        slack = index.allowed(size)
+        near = np.searchsorted(starts, starts + 2 * slack, "right") - np.searchsorted(starts, starts - 2 * slack)
+        starts = np.unique(starts[(near >= size - PHRASE + 1 - PHRASE * slack) & (starts > -size) & (starts < len(words))])
+        if not len(starts):
+            continue
         keys = window_keys(np.concatenate([np.zeros(size, np.uint64), words, np.zeros(size, np.uint64)]), starts + size, size)
         for start, row in zip(starts.tolist(), keys.tolist()):
             pairs.update((start, number) for key in row for number in index.keys.get(key, ()) if len(index.words[number]) == size)
@@ -144,26 +150,31 @@ def find_items(words: np.ndarray, counts: np.ndarray, index: ItemIndex, filters:
     return [(text, number, *found) for (text, number), found in sorted(best.items())]
 
 
-def match_block(docs: DataFrame, index: ItemIndex, item_type: str) -> DataFrame:
-    frozen = docs.sparkSession.sparkContext.broadcast(index.frozen())
+def item_blocks(benchmark: DataFrame, percent: int, block_words: int) -> Iterator[ItemIndex]:
+    """Indexes of about ``block_words`` words each over all items that have a word."""
+    index, held = ItemIndex(percent), 0
+    for item_id, text in benchmark.where("text is not null").select("item_id", "text").distinct().toLocalIterator():
+        words = plain_words(text)
+        if len(words):
+            index.add(item_id, words)
+            held += len(words)
+        if held >= block_words:
+            yield index
+            index, held = ItemIndex(percent), 0
+    if index.ids:
+        yield index
+
+
+def search(frozen: Broadcast, texts: pa.Array) -> Iterator[tuple[int, int, list[tuple[int, int, int, int, int]]]]:
+    """For each slice of texts its rows and ``find_items``."""
+    index = frozen.value
+    filters = {length: phrase_filter(phrases) for length, phrases in index.phrases.items()}
+    for first, end, data, offsets in slices(texts):
+        starts, ends, counts = find_words(data, offsets, IS_BREAK)
+        yield first, end, find_items(hash_ranges(data, starts, ends, FOLDED_VALUES), counts, index, filters)
 
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        index = frozen.value
-        filters = {length: phrase_filter(phrases) for length, phrases in index.phrases.items()}
-        for first, end, data, offsets in slices(batch.column(1)):
-            starts, ends, counts = find_words(data, offsets, IS_BREAK)
-            found = find_items(hash_ranges(data, starts, ends, FOLDED_VALUES), counts, index, filters)
-            text, number, edits, low, high = (list(x) for x in zip(*found)) if found else ([],) * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array([first + t for t in text], pa.int64())), pa.array([index.ids[n] for n in number]).cast(item_kind),
-                 pa.array(edits, pa.int64()), pa.array([len(index.words[n]) for n in number], pa.int64()),
-                 pa.array(low, pa.int64()), pa.array(high, pa.int64())],
-                names=["doc_id", "item_id", "edits", "item_words", "first_word", "end_word"])
 
-    item_kind = {"bigint": pa.int64(), "int": pa.int32()}.get(item_type, pa.string())
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_arrow(docs, ["doc_id", "text"], run, f"doc_id {kind}, item_id {item_type}, edits long, item_words long, "
-                                                    "first_word long, end_word long")
+MATCH = "edits long, item_words long, first_word long, end_word long"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = SIMILARITY_PERCENT,
@@ -177,23 +188,41 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = SIM
     over the documents, so what tasks receive stays bounded.  Null and empty texts and items
     match nothing; repeated rows are all reported.
     """
-    item_type = benchmark.schema["item_id"].dataType.simpleString()
-    index, held, parts = ItemIndex(percent), 0, []
-    for item_id, text in benchmark.where("text is not null").select("item_id", "text").distinct().toLocalIterator():
-        words = plain_words(text)
-        if not len(words):
-            continue
-        index.add(item_id, words)
-        held += len(words)
-        if held >= block_words:
-            parts.append(match_block(docs, index, item_type))
-            index, held = ItemIndex(percent), 0
-    out = match_block(docs, index, item_type) if index.ids or not parts else parts.pop()
-    for part in parts:
-        out = out.unionByName(part)
+    spark, ids = docs.sparkSession, (docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType)
+    schema = f"doc_id {ids[0]}, item_id {ids[1].simpleString()}, {MATCH}"
+    item_type = to_arrow_type(ids[1])
+    out = spark.createDataFrame([], schema)
+    for index in item_blocks(benchmark, percent, block_words):
+        def run(batch: pa.RecordBatch, frozen: Broadcast = spark.sparkContext.broadcast(index.frozen())) -> Iterator[pa.RecordBatch]:
+            index = frozen.value
+            for first, _, found in search(frozen, batch.column(1)):
+                text, number, edits, low, high = (list(x) for x in zip(*found)) if found else ([],) * 5
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array([first + t for t in text], pa.int64())), pa.array([index.ids[n] for n in number], item_type),
+                     pa.array(edits, pa.int64()), pa.array([len(index.words[n]) for n in number], pa.int64()),
+                     pa.array(low, pa.int64()), pa.array(high, pa.int64())],
+                    names=["doc_id", "item_id", "edits", "item_words", "first_word", "end_word"])
+
+        out = out.unionByName(map_arrow(docs, ["doc_id", "text"], run, schema))
     return out
 
 
+def keep_clean(docs: DataFrame, benchmark: DataFrame, percent: int = SIMILARITY_PERCENT, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
+    place = docs.columns.index("text")
+    for index in item_blocks(benchmark, percent, block_words):
+        def run(batches: Iterator[pa.RecordBatch],
+                frozen: Broadcast = docs.sparkSession.sparkContext.broadcast(index.frozen())) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(batch.num_rows, bool)
+                for first, _, found in search(frozen, batch.column(place)):
+                    clean[[first + text for text, *_ in found]] = False
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs
+
+
 def contamination_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every benchmark item found in a document; documents that hold none have no row."""
     return find_contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

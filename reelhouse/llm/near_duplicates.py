@@ -192,6 +192,19 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILARI
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without those that ``near_duplicates`` doesn't keep, with all their columns.
+
+    Of rows with the same id and text one stays.  Rows with a null id all stay.
+    """
+    found = stored(near_duplicates(docs), "groups")
+    rest = docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = (rest.select("doc_id", F.xxhash64("text").alias("same"), F.struct(*docs.columns).alias("row"))
+            .join(repeated, "doc_id", "left_semi").groupBy("doc_id", "same").agg(F.first("row").alias("row")).select("row.*"))
+    return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+
+
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate component of every document, on shingles of four words."""
     return near_duplicates(read_table(spark, base_dir, "documents"), words=4)

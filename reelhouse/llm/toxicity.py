@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.logistic import fit_weights
 from reelhouse.llm.samples import held_out, map_arrow, sample_ids
 from reelhouse.llm.texts import FOLDED_VALUES, IS_BREAK, find_words, hash_ranges, plain_words, slices
 from reelhouse.tables import read_table
@@ -149,21 +150,6 @@ def learned_insults(labelled: DataFrame) -> list[str]:
     return sorted(r["word"] for r in chosen.select("word").collect())
 
 
-def fit_weights(x: np.ndarray, y: np.ndarray, n: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton steps on distinct rows ``x`` with labels ``y`` and multiplicities ``n``; bias first."""
-    x = np.column_stack([np.ones(len(x)), x])
-    weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
-    penalty[0] = 1e-3
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (n * (y - p)) - penalty * weights
-        step = np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
-        weights += np.clip(step, -2, 2)
-        if np.abs(step).max() < 1e-8:
-            break
-    return weights
-
-
 #: Without labels: a bias, then the weight of each pattern.
 DEFAULT_WEIGHTS = np.array([-4.0, 5, 7, 1, 1, 2, 6, 0, 0])
 
