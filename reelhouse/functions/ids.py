@@ -35,12 +35,12 @@ def lenient_int(c: Column | str) -> Column:
 def whole_int(c: Column | str) -> Column:
     """A whole 32-bit integer: outer white space ignored, no fraction allowed."""
     t = trim_space(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t).try_cast("int")
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t).try_cast("int")
 
 
 def is_digit_key(c: Column | str) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def strip_prefix(c: Column | str, n: int = 3) -> Column:
@@ -51,7 +51,7 @@ def strip_prefix(c: Column | str, n: int = 3) -> Column:
 def release_year(c: Column | str) -> Column:
     """Year of a ``YYYY-MM-DD`` date text; null for any other shape."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.substr(c, F.lit(1), F.lit(4)))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.substr(c, F.lit(1), F.lit(4)))
 
 
 def epoch_micros(c: Column | str) -> Column:

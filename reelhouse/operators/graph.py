@@ -47,6 +47,8 @@ def connected_components(inc: DataFrame, max_iter: int = 200) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still changed after {max_iter} rounds")
     return labels.select(F.col("node"), F.col("label").alias("component"))
 
 
@@ -94,6 +96,8 @@ def weighted_rank(inc: DataFrame, damping: float = 0.85, tol: float = 1e-11, max
         y = step.select("node", "y")
         if stats["total"] is None or stats["delta"] <= tol * stats["total"]:
             break
+    else:
+        raise RuntimeError(f"scores still changed after {max_iter} steps")
     y = y.unionByName(nodes.where(F.col("deg") == 0).select("node", F.lit(1.0).alias("y")))
     total = y.agg(F.sum("y")).first()[0] or 1.0
     return y.select("node", (F.col("y") / F.lit(total)).alias("score"))

@@ -86,7 +86,7 @@ def genre_share_by_decade(movies: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def _digits(c: str):
-    return F.when(F.col(c).rlike("^[0-9]+$"), F.col(c)).cast("double")
+    return F.when(F.col(c).rlike(r"^[0-9]+\z"), F.col(c)).cast("double")
 
 
 def budget_revenue_by_genre(movies: DataFrame, genres: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def budget_revenue_by_genre(movies: DataFrame, genres: DataFrame) -> DataFrame:
 
 def top_rated_per_genre(movies: DataFrame, genres: DataFrame, k: int = 10, min_votes: int = 50) -> DataFrame:
     """The ``k`` best-rated movies of each genre among those with enough votes."""
-    vc = F.when(F.trim("vote_count").rlike("^[0-9]+$"), F.trim("vote_count")).try_cast("bigint")
+    vc = F.when(F.trim("vote_count").rlike(r"^[0-9]+\z"), F.trim("vote_count")).try_cast("bigint")
     va = F.col("vote_average").try_cast("double")
     best = (movie_facts(movies)
             .groupBy("movie_tmdb_id")

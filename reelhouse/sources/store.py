@@ -23,11 +23,11 @@ def table_location(root: str, table: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` exists, be it only a folder that a failed load left."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        return error.getCondition() != "PATH_NOT_FOUND"
     return True
 
 

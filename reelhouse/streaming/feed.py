@@ -1,10 +1,9 @@
 """Structured Streaming jobs over the change feed.
 
-The feed arrives as files in a landing folder, in delivery order.  Every job
-first drops repeated deliveries with a watermark on ``delivered_at`` --
-copies of a message are identical rows, so deduplicating on
-``(feed_offset, delivered_at)`` lets Spark evict the dedup state once the
-watermark passes, keeping it bounded.
+The feed arrives as files in a landing folder, in any order.  Messages may be
+delivered twice, as identical rows.  Jobs that keep the latest version of each
+key need not care; the others compare each micro-batch with the committed
+messages of the same arrival times, so a file that arrives late loses nothing.
 
 Jobs whose result is a table (the upserted source, the warehouse, the hourly
 counts) apply each micro-batch with ``foreachBatch`` and record it in a
@@ -37,12 +36,17 @@ def feed_stream(spark: SparkSession, landing: str, schema: T.StructType, max_fil
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
 
 
-def deduplicated(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Each message once, with dedup state bounded by a watermark on arrival time."""
-    return (stream.withColumn("__arrival", F.col("delivered_at").cast("timestamp"))
-            .withWatermark("__arrival", delay)
-            .dropDuplicates(["feed_offset", "__arrival"])
-            .drop("__arrival"))
+def unseen(batch: DataFrame, committed: list[str]) -> DataFrame:
+    """Each message of a batch once, without those in the ``committed`` tables.
+
+    Copies are identical rows, so only committed rows between the batch's first and last arrival are read.
+    """
+    batch = batch.dropDuplicates(["feed_offset", "delivered_at"])
+    if not committed:
+        return batch
+    first, last = batch.agg(F.min("delivered_at"), F.max("delivered_at")).first()
+    seen = batch.sparkSession.read.parquet(*committed).where(F.col("delivered_at").between(F.lit(first), F.lit(last)))
+    return batch.join(seen.select("feed_offset", "delivered_at"), ["feed_offset", "delivered_at"], "left_anti").select(batch.columns)
 
 
 def _drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
@@ -53,13 +57,18 @@ def _drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int],
 
 def run_dedup_feed(spark: SparkSession, landing: str, root: str, schema: T.StructType,
                    max_files: int = 10) -> DataFrame:
-    """Stream the feed into ``root/messages`` once per message; the file sink is exactly-once."""
-    out = f"{root}/messages"
-    query = (deduplicated(feed_stream(spark, landing, schema, max_files)).writeStream
-             .format("parquet").option("path", out).option("checkpointLocation", f"{root}/_checkpoint")
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(out)
+    """Stream the feed into one folder of messages per committed batch, each message once."""
+    log = CommitLog(spark, root)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not log.committed(batch_id):
+            path = log.new_folder("messages", batch_id)
+            unseen(batch, [c["messages"] for c in log.all()]).write.parquet(path)
+            log.commit(batch_id, messages=path)
+
+    _drain(feed_stream(spark, landing, schema, max_files), f"{root}/_checkpoint", apply)
+    paths = [c["messages"] for c in log.all()]
+    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def _batch_versions(batch: DataFrame) -> DataFrame:
@@ -96,7 +105,7 @@ def run_feed_upsert(spark: SparkSession, export: DataFrame, landing: str, root:
             deltas = []
         log.commit(batch_id, base=base, deltas=deltas)
 
-    _drain(deduplicated(feed_stream(spark, landing, schema, max_files)), f"{root}/_checkpoint", apply)
+    _drain(feed_stream(spark, landing, schema, max_files), f"{root}/_checkpoint", apply)
     return current_rows(stored_versions(spark, log.latest(), ts_type))
 
 
@@ -139,7 +148,7 @@ def run_refresh_warehouse(spark: SparkSession, export: DataFrame, landing: str,
         write_rebuilt(new, tables)
         log.commit(batch_id, base=base, deltas=deltas, warehouse=tables, collapsed=True)
 
-    _drain(deduplicated(feed_stream(spark, landing, schema, max_files)), f"{root}/_checkpoint", apply)
+    _drain(feed_stream(spark, landing, schema, max_files), f"{root}/_checkpoint", apply)
     stored = read_warehouse(spark, log.latest()["warehouse"])
     return row_counts({t: stored[t] for t in WAREHOUSE_ORDER})
 
@@ -167,7 +176,10 @@ def run_hourly_change_counts(spark: SparkSession, landing: str, root: str, schem
         if log.committed(batch_id):
             return
         last = log.latest() or {"max_micros": None, "open": None}
-        valid = valid_messages(batch).select("feed_offset", "id", "updated_at", "delivered_at").withColumn(
+        seen_path = log.new_folder("seen", batch_id)
+        new = unseen(batch, [c["seen"] for c in log.all()])
+        new.write.parquet(seen_path)
+        valid = valid_messages(spark.read.parquet(seen_path)).select("feed_offset", "id", "updated_at", "delivered_at").withColumn(
             "__arrival", epoch_micros("delivered_at")).withColumn("__u", epoch_micros("updated_at"))
         valid = valid.withColumn("__block", F.floor(F.col("__arrival") / HOUR_MICROS))
         scanned = prior_max(valid, [], "__arrival", "__block", F.col("__u"), "__newest_before")
@@ -192,9 +204,9 @@ def run_hourly_change_counts(spark: SparkSession, landing: str, root: str, schem
         windows.where(~is_final).write.parquet(open_path)
         windows.unpersist()
         scanned.unpersist()
-        log.commit(batch_id, max_micros=new_max, open=open_path, final=final_path, too_late=late_path)
+        log.commit(batch_id, max_micros=new_max, open=open_path, final=final_path, too_late=late_path, seen=seen_path)
 
-    _drain(deduplicated(feed_stream(spark, landing, schema, max_files)), f"{root}/_checkpoint", apply)
+    _drain(feed_stream(spark, landing, schema, max_files), f"{root}/_checkpoint", apply)
     commits = [c for c in log.all() if c.get("final")]
     if not commits:
         empty_counts = spark.createDataFrame([], "window_start TIMESTAMP_NTZ, n_messages BIGINT, n_movies BIGINT")
@@ -228,12 +240,14 @@ def run_edit_bursts(spark: SparkSession, landing: str, root: str, schema: T.Stru
         if log.committed(batch_id):
             return
         day = F.to_timestamp(utc_day("updated_at")).cast("timestamp_ntz")
-        counts = valid_messages(batch).groupBy("id", day.alias("window_start")).agg(F.count(F.lit(1)).alias("n"))
+        seen_path = log.new_folder("seen", batch_id)
+        unseen(batch, [c["seen"] for c in log.all()]).write.parquet(seen_path)
+        counts = valid_messages(spark.read.parquet(seen_path)).groupBy("id", day.alias("window_start")).agg(F.count(F.lit(1)).alias("n"))
         path = log.new_folder("day_counts", batch_id)
         counts.write.parquet(path)
-        log.commit(batch_id, counts=path)
+        log.commit(batch_id, counts=path, seen=seen_path)
 
-    _drain(deduplicated(feed_stream(spark, landing, schema, max_files)), f"{root}/_checkpoint", apply)
+    _drain(feed_stream(spark, landing, schema, max_files), f"{root}/_checkpoint", apply)
     paths = [c["counts"] for c in log.all()]
     if not paths:
         return spark.createDataFrame([], "id STRING, window_start TIMESTAMP_NTZ, n_messages BIGINT")
