@@ -23,8 +23,14 @@ LIST_CODE_FIELDS = {
 
 
 def list_array(cell: Column) -> Column:
-    """The cell as an array of element texts, or null when it is not an array."""
-    return F.from_json(cell, "array<string>")
+    """The cell as an array of element texts, or null when it is not an array as a whole.
+
+    Spark's JSON reader stops at the end of the first value.  Text after it breaks one of two
+    wrappings: as the only element of an array, or as the only field of an object.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), cell, F.lit("]")), "array<string>")) == 1
+    field = F.from_json(F.concat(F.lit('{"v":'), cell, F.lit("}")), "v string")["v"].isNotNull()
+    return F.when(alone & field, F.from_json(cell, "array<string>"))
 
 
 def list_elements(cell: Column, code_field: str) -> Column:
