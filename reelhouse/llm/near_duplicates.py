@@ -7,10 +7,11 @@ node from the start.
 
 Documents that share a table key are candidates.  A group of copies may be
 huge, so its pairs are never listed: in every round each group names a few
-leaders, members that are not yet in a leader's component are compared with it
-on their whole sets, and confirmed links merge components.  Groups that lie in
-one component drop out, and the others split by one more band, so that later
-leaders meet their closest members.  Rounds go on until one finds no link.
+leaders from different components, members of other components are compared
+with them on their whole sets, and confirmed links merge components.  Groups
+that lie in one component drop out, and the others split by one more band,
+another in each round, so that leaders meet their closest members.  Rounds go on
+until several in a row find no link.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ SIMILARITY_PERCENT = 80
 BANDS = 8
 BAND_HASHES = 3
 LEADERS = 3
+QUIET_ROUNDS = 2
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,13 +130,20 @@ def shared_keys(nodes: DataFrame, bands: int) -> DataFrame:
 
 
 def compared_pairs(keys: DataFrame, labels: DataFrame, leaders: int, turn: int, percent: int) -> DataFrame:
-    """Pairs of a group's member and one of its ``leaders`` from another component; sizes must allow the similarity."""
+    """Pairs of a group's member and one of its ``leaders`` from another component; sizes must allow the similarity.
+
+    Each leader stands for another component of its group.  One is of the largest; the others are of
+    the smallest, whose members have the fewest partners left to try.
+    """
     longer = F.xxhash64("key", F.element_at("bands", F.lit(turn * 5) % F.size("bands") + 1))
     rows = keys.join(labels, "node").select(
         (longer if turn else F.col("key")).alias("key"), "node", "label", "n")
-    first = [F.min(F.struct(F.xxhash64("node", F.lit(turn * 1000 + k)).alias("order"), "node", "label", "n")).alias(f"l{k}")
-             for k in range(leaders)]
-    open_groups = (rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), *first)
+    parts = rows.groupBy("key", "label").agg(F.count(F.lit(1)).alias("members"), F.min(
+        F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "n")).alias("first"))
+    lead = F.struct(F.col("first.order").alias("order"), F.col("first.node").alias("node"), "label", F.col("first.n").alias("n"))
+    picked = [F.max_by(lead, F.struct("members", "first.order")).alias("l0")] + [
+        F.min_by(lead, F.struct("members", F.xxhash64("label", F.lit(turn * 1000 + k)))).alias(f"l{k}") for k in range(1, leaders)]
+    open_groups = (parts.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), *picked)
                    .where("low != high").select("key", F.array_distinct(F.array(*[f"l{k}" for k in range(leaders)])).alias("lead")))
     pairs = rows.join(open_groups, "key").select("node", "label", "n", F.explode("lead").alias("lead"))
     near = F.least("n", "lead.n") * 100 >= F.greatest("n", "lead.n") * percent
@@ -170,21 +179,23 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILARI
     labels = stored(nodes.join(keys.select("node").distinct(), "node", "left_semi")
                     .select("node", F.col("node").alias("label"), "n", "bands"), "labels")
     sets = stored(whole_sets(docs, labels, words), "shingles")
-    turn = 0
-    while True:
+    turn = quiet = 0
+    while quiet < QUIET_ROUNDS:
         pairs = compared_pairs(keys, labels, leaders if turn else 1, turn, percent)
         links = stored(
             pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
             .where(similar("set_a", "set_b", percent)).select("label_a", "label_b").distinct(), "links")
+        turn += 1
         if links.isEmpty():
-            break
+            quiet += 1
+            continue
+        quiet = 0
         ends = links.select(F.explode(F.array("label_a", "label_b")).alias("node"),
                             F.concat_ws(" ", "label_a", "label_b").alias("movie"))
         merged = connected_components(ends).select(F.col("node").alias("label"), "component")
         labels = stored(labels.join(merged, "label", "left").select(
             "node", F.coalesce("component", "label").alias("label"), "n", "bands"), "labels")
-        turn += 1
     found = nodes.select("set_id", "node").join(labels.select("node", "label").distinct(), "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "node", "doc_id"))
     return (sketches.select("doc_id", "n_shingles", "set_id").join(found, "set_id", "left")
