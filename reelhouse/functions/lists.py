@@ -43,7 +43,12 @@ def list_elements(cell: Column, code_field: str) -> Column:
         T.StructField(code_field, T.StringType(), True),
         T.StructField("name", T.StringType(), True),
     ])
-    objects = F.filter(list_array(cell), lambda e: e.startswith("{"))
+    texts = list_array(cell)
+    # A string element may hold the text of an object; only then is the kind of each element parsed too.
+    kinds = F.from_json(cell, "array<variant>")
+    typed = F.zip_with(texts, kinds, lambda e, kind: F.when(F.schema_of_variant(kind).startswith("OBJECT"), e))
+    quoted_brace = cell.rlike(r"""["'](\s|\\.)*(\{|\\u007[bB])""")
+    objects = F.filter(F.when(quoted_brace, F.coalesce(typed, texts)).otherwise(texts), lambda e: e.startswith("{"))
     return F.transform(
         objects,
         lambda e: F.from_json(e, schema),

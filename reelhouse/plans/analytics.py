@@ -150,14 +150,13 @@ def approx_runtime_quantiles_by_genre(movies: DataFrame, genres: DataFrame,
 def approx_top_companies(companies: DataFrame, share: float = 0.01) -> DataFrame:
     """Companies on at least ``share`` of the company bridge rows.
 
-    Counting per company is a partial aggregation, and the company domain is
-    bounded, so the per-company counts (one row per company) are summed in
-    one window; the counts are exact, which is within any estimate's tolerance.
+    Counting per company is a partial aggregation, and the number of all rows is
+    a scalar subquery, so no task sees all companies; the counts are exact,
+    which is within any estimate's tolerance.
     """
     counts = companies.groupBy("company_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = F.sum("n_rows").over(Window.partitionBy())
-    return (counts.withColumn("total", total).where(F.col("n_rows") >= F.col("total") * share)
-            .select("company_id", F.col("n_rows").cast("double")))
+    total = companies.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("n_rows") >= total * share).select("company_id", F.col("n_rows").cast("double"))
 
 
 def sample_movies_per_genre(genres: DataFrame, k: int = 100, seed: int = 17) -> DataFrame:

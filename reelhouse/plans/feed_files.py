@@ -1,14 +1,14 @@
 """Applying delivered feed files to the stored source in file order, restartably.
 
-The stored source is a base table of versions plus one delta folder per
-applied file; the merged source as of any applied file is the latest version
-per key over the base and the deltas up to that file.  Each step applies the
-next files in name order (file names sort by delivery hour), writes their
-deltas in one job, and appends a commit naming them.  A stop at any point
-loses at most the step in flight: the restarted job reads the commits and
-resumes at the first file no commit names.  Applying a file twice changes
-nothing, because the merge keeps the latest version per key.  Every few steps
-the deltas are compacted into a new base, so reads stay short.
+The stored source is a base table of versions plus deltas; the merged source as
+of any applied file is the latest version per key over the base and the deltas
+up to that file.  Each step takes the next files in name order (file names sort
+by delivery hour), writes their versions in one job, and then appends one commit
+row per file that names the file and its delta.  A stop loses at most the step in
+flight: the restarted job reads the commits and resumes at the first file that
+none names.  Applying a file twice changes nothing, because the merge keeps the
+latest version per key.  Every few steps the deltas are compacted into a new
+base, so reads stay short.
 """
 
 from __future__ import annotations
@@ -16,7 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.feed import VERSION_COLUMNS, current_rows, export_versions, latest_versions, messages, valid_messages
+from reelhouse.operators.feed import (
+    VERSION_COLUMNS,
+    current_rows,
+    export_versions,
+    latest_versions,
+    message_versions,
+    valid_messages,
+)
 from reelhouse.scratch import fresh_location
 from reelhouse.streaming.commits import CommitLog
 from reelhouse.tables import MOVIE_FEED, RAW_COLUMNS, read_raw_export, read_table
@@ -29,56 +36,63 @@ def _versions_schema(ts_type: str) -> str:
     return ", ".join(cols + ["version_offset BIGINT", f"version_at {ts_type.upper()}", "op STRING"])
 
 
-def stored_versions(spark: SparkSession, state: dict, ts_type: str) -> DataFrame:
-    """The latest version per key over the base and the committed deltas."""
+def stored_versions(spark: SparkSession, commits: list[dict], ts_type: str) -> DataFrame:
+    """The latest version per key over the last committed base and the deltas committed after it."""
     schema = _versions_schema(ts_type)
-    out = spark.read.schema(schema).parquet(state["base"]).select(*VERSION_FIELDS)
-    for d in state["deltas"]:
-        out = out.unionByName(spark.read.schema(schema).parquet(d).select(*VERSION_FIELDS))
-    return latest_versions(out) if state["deltas"] else out
+    start = max(i for i, c in enumerate(commits) if "base" in c)
+    deltas = _deltas(commits[start:])
+    out = spark.read.schema(schema).parquet(commits[start]["base"]).select(*VERSION_FIELDS)
+    for folder in deltas:
+        out = out.unionByName(spark.read.schema(schema).parquet(folder).select(*VERSION_FIELDS))
+    return latest_versions(out) if deltas else out
 
 
-def apply_feed_files(export: DataFrame, feed: DataFrame, root: str, files_per_step: int = 24,
-                     compact_every: int = 10, max_steps: int | None = None) -> DataFrame:
+def _deltas(commits: list[dict]) -> list[str]:
+    """Folders of deltas after the last base, each once."""
+    folders: dict[str, None] = {}
+    for c in commits:
+        if "base" in c:
+            folders = {}
+        else:
+            folders[c["delta"]] = None
+    return list(folders)
+
+
+def apply_feed_files(export: DataFrame, feed: DataFrame, root: str, files_per_step: int = 240,
+                     compact_every: int = 10, max_files: int | None = None) -> DataFrame:
     """Apply the feed's files to the source stored at ``root``; returns the merged source.
 
-    ``max_steps`` bounds how many steps this run applies; a later run goes on
+    ``max_files`` bounds how many files this run applies; a later run goes on
     from the first file not yet applied.
     """
     spark = export.sparkSession
     log = CommitLog(spark, root)
     ts_type = feed.schema["updated_at"].dataType.simpleString()
-    if log.latest() is None:
-        base = log.new_folder("base", -1)
+    commits = log.all()
+    if not commits:
+        base = log.new_folder("base", 0)
         latest_versions(export_versions(export, ts_type)).write.parquet(base)
-        log.commit(-1, base=base, deltas=[], files=[])
-    state = log.latest()
-    applied = set(state["files"])
+        log.commit(0, base=base)
+        commits = [{"base": base}]
+    applied = {c["file"] for c in commits if "file" in c}
     # The delivered file names: one short name per delivery hour.
-    names = sorted(r[0] for r in feed.select("feed_file").distinct().collect())
-    todo = [n for n in names if n not in applied]
-    step_id = state["batch_id"] + 1
-    for steps_done, i in enumerate(range(0, len(todo), files_per_step)):
-        if max_steps is not None and steps_done >= max_steps:
-            break
+    names = sorted(r[0] for r in feed.select("feed_file").where("feed_file is not null").distinct().collect())
+    todo = [n for n in names if n not in applied][:max_files]
+    for i in range(0, len(todo), files_per_step):
         files = todo[i:i + files_per_step]
-        folder = log.new_folder("deltas", step_id)
-        batch = valid_messages(messages(feed.where(F.col("feed_file").isin(files))))
-        versions = batch.select(*RAW_COLUMNS, F.col("feed_offset").cast("bigint").alias("version_offset"),
-                                F.col("updated_at").alias("version_at"), "op",
-                                F.col("feed_file").alias("delivery_file"))
-        versions.write.partitionBy("delivery_file").parquet(folder)
-        deltas = state["deltas"] + [folder]
-        base = state["base"]
-        if len(deltas) >= compact_every:
-            base = log.new_folder("base", step_id)
-            stored_versions(spark, {"base": state["base"], "deltas": deltas}, ts_type).write.parquet(base)
-            deltas = []
-        applied |= set(files)
-        log.commit(step_id, base=base, deltas=deltas, files=sorted(applied))
-        state = {"batch_id": step_id, "base": base, "deltas": deltas, "files": sorted(applied)}
-        step_id += 1
-    return current_rows(stored_versions(spark, log.latest(), ts_type)).select(*RAW_COLUMNS, *VERSION_COLUMNS)
+        folder = log.new_folder("deltas", len(commits))
+        # Repeated deliveries stay in: the latest version per key is the same with them.
+        batch = valid_messages(feed.where(F.col("feed_file").isin(files)))
+        message_versions(batch).write.parquet(folder)
+        added = [{"file": name, "delta": folder} for name in files]
+        log.commit_all(len(commits), added)
+        commits += added
+        if len(_deltas(commits)) >= compact_every:
+            base = log.new_folder("base", len(commits))
+            stored_versions(spark, commits, ts_type).write.parquet(base)
+            log.commit(len(commits), base=base)
+            commits.append({"base": base})
+    return current_rows(stored_versions(spark, commits, ts_type)).select(*RAW_COLUMNS, *VERSION_COLUMNS)
 
 
 def apply_feed_files_restartable_job(spark: SparkSession, base_dir: str) -> DataFrame:

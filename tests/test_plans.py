@@ -6,6 +6,7 @@ import pytest
 
 from reelhouse.operators.normalize import BRIDGES, build_all
 from reelhouse.operators.search import search
+from reelhouse.plans.analytics import approx_top_companies
 from reelhouse.tables import read_raw_export
 
 
@@ -43,3 +44,16 @@ def test_company_search_prunes_columns(tables):
 def test_whole_view_has_no_cartesian_join(tables):
     plan = _plan(search(tables, {}))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_whole_view_shuffles_movies_once(spark, tables):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(search(tables, {}))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("hashpartitioning(tmdb_id#") == 1
+
+
+def test_top_companies_use_no_single_task_window(tables):
+    assert "Window" not in _plan(approx_top_companies(tables["movie_prod_companies"]))
