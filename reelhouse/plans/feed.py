@@ -189,7 +189,8 @@ def feed_validation_job(spark, base_dir):
 
 def merge_feed_into_source_job(spark, base_dir):
     """Merge the feed into the export and write the merged source as a table."""
-    merged = merge_into_source(read_raw_export(spark, base_dir), _valid(spark, base_dir))
+    # Repeated deliveries stay in: the latest version per key is the same with them, and removing them is a shuffle.
+    merged = merge_into_source(read_raw_export(spark, base_dir), valid_messages(read_feed(spark, base_dir)))
     return write_table(merged, fresh_location(spark, "merged-source"), "source")
 
 

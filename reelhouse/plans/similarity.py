@@ -9,12 +9,12 @@ genre's movies, so pairs are found in two exact ways:
 - Pairs that share only *hot* features have a similarity that depends only on
   each movie's profile: its set of hot features and its number of features.
   Profiles are compared with one another, and each profile offers only its
-  six smallest movie ids: a movie further down a profile always has five
+  ``k + 1`` smallest movie ids: a movie further down a profile always has ``k``
   others ahead of it with an equal or higher similarity and a smaller id.
 
 The candidates of a movie are its cold partners (with their exact
-similarity) and the best six of its profile's offers; the top five are
-exact.
+similarity) and the best ``k + 1`` of its profile's offers (one may be the movie
+itself); the top ``k`` are exact.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ from reelhouse.operators.normalize import build_all
 from reelhouse.scratch import cut_lineage
 from reelhouse.tables import read_raw_export
 
-OFFERS = 6
-
 
 def movie_features(genres: DataFrame, companies: DataFrame) -> DataFrame:
     """Distinct ``(movie, feature)``: movie keys as text, features ``g<id>`` and ``c<id>``."""
@@ -60,7 +58,7 @@ def similar_movies(features: DataFrame, k: int = 5, hot_threshold: int = 1000) -
     profiles = movies.where(F.size("hot_set") > 0).select(
         "movie", "n", "hot_set", F.sha2(F.to_json(F.struct("hot_set", "n")), 256).alias("p"))
     by_profile = Window.partitionBy("p").orderBy("movie")
-    offers = profiles.withColumn("r", F.row_number().over(by_profile)).where(F.col("r") <= OFFERS).select(
+    offers = profiles.withColumn("r", F.row_number().over(by_profile)).where(F.col("r") <= k + 1).select(
         "p", "movie")
     distinct_profiles = cut_lineage(profiles.select("p", "n", "hot_set").distinct())
     pf = distinct_profiles.select("p", F.explode("hot_set").alias("f"))
@@ -75,7 +73,7 @@ def similar_movies(features: DataFrame, k: int = 5, hot_threshold: int = 1000) -
     best_offers = (profile_pairs.join(offers.withColumnRenamed("p", "pb").withColumnRenamed("movie", "other"), "pb")
                    .withColumn("r", F.row_number().over(
                        Window.partitionBy("pa").orderBy(F.desc("similarity"), F.asc("other"))))
-                   .where(F.col("r") <= OFFERS).select("pa", "other", "similarity"))
+                   .where(F.col("r") <= k + 1).select("pa", "other", "similarity"))
     hot_pairs = (profiles.select("movie", F.col("p").alias("pa")).join(best_offers, "pa")
                  .where(F.col("movie") != F.col("other")).select("movie", "other", "similarity"))
 

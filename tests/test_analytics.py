@@ -6,7 +6,9 @@ import itertools
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import as_bag
 from reelhouse.operators.normalize import build_all
@@ -162,3 +164,27 @@ def test_rank_is_a_distribution(tables):
         "movie_tmdb_id", tables["movie_prod_countries"].country_code.alias("company_id"))).collect()]
     assert all(s > 0 for s in scores)
     assert abs(sum(scores) - 1.0) < 1e-9
+
+
+def test_rank_matches_a_dense_solution(tables):
+    bridge = tables["movie_prod_countries"].select("movie_tmdb_id", F.col("country_code").alias("company_id"))
+    sets = _sets(tables["movie_prod_countries"], "country_code")
+    codes = sorted({c for s in sets.values() for c in s})
+    held = np.array([[c in s for s in sets.values()] for c in codes], float)
+    shared = held @ held.T
+    np.fill_diagonal(shared, 0)
+    degree = shared.sum(1, keepdims=True)
+    walk = np.where(degree > 0, shared / np.maximum(degree, 1), 1 / len(codes))
+    want = np.linalg.solve(np.eye(len(codes)) - 0.85 * walk.T, np.full(len(codes), 0.15 / len(codes)))
+    got = {r.company_id: r.score for r in graph.company_rank(bridge).collect()}
+    assert sorted(got) == codes
+    assert np.allclose([got[c] for c in codes], want, rtol=1e-8, atol=0)
+
+
+def test_sorted_dimensions_and_their_count(spark, base_dir, tables):
+    for job, name, keys in ((analytics.sort_genres_by_id_job, "genres", ("genre_id", "genre_name")),
+                            (analytics.sort_companies_by_code_job, "prod_companies", ("company_id", "company_name")),
+                            (analytics.sort_countries_by_code_job, "prod_countries", ("country_code", "country_name"))):
+        rows = [tuple(r[k] for k in keys) for r in job(spark, base_dir).collect()]
+        assert rows == sorted(tuple(r[k] for k in keys) for r in tables[name].collect())
+    assert analytics.count_genres_job(spark, base_dir).first()[0] == tables["genres"].count()

@@ -25,13 +25,13 @@ def brute_force(rows, k=5):
     return out
 
 
-@pytest.mark.parametrize("hot_threshold", [1000, 3])
-def test_top_five_match_all_pairs(spark, base_dir, hot_threshold):
+@pytest.mark.parametrize(("k", "hot_threshold"), [(5, 1000), (1, 3), (5, 3), (10, 3)])
+def test_best_match_all_pairs(spark, base_dir, k, hot_threshold):
     tables = build_all(read_raw_export(spark, base_dir))
     features = movie_features(tables["movie_genres"], tables["movie_prod_companies"]).cache()
-    expected = brute_force([(r.movie, r.f) for r in features.collect()])
+    expected = brute_force([(r.movie, r.f) for r in features.collect()], k)
     got = defaultdict(list)
-    for r in similar_movies(features, hot_threshold=hot_threshold).collect():
+    for r in similar_movies(features, k, hot_threshold).collect():
         got[r.movie_id].append((r.rank, r.other_id, r.similarity))
     assert set(got) == {a for a, lst in expected.items() if lst}
     for a, lst in got.items():
