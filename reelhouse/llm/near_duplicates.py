@@ -6,12 +6,10 @@ each give ``b * b`` tables for ``2 * b`` bands' work.  Exact copies share one
 node from the start.
 
 Documents that share a table key are candidates.  A group of copies may be
-huge, so its pairs are never listed: in every round each group names a few
-leaders from different components, members of other components are compared
-with them on their whole sets, and confirmed links merge components.  Groups
-that lie in one component drop out, and the others split by one more band,
-another in each round, so that leaders meet their closest members.  Rounds go on
-until several in a row find no link.
+huge, so its pairs are never listed: every member is first compared with one
+leader of its group, and confirmed links merge components.  Members of groups
+that still hold several components are then compared in blocks of bounded size,
+each pair of blocks in one task that returns only the links it finds.
 """
 
 from __future__ import annotations
@@ -33,8 +31,8 @@ WORDS = 5
 SIMILARITY_PERCENT = 80
 BANDS = 8
 BAND_HASHES = 3
-LEADERS = 3
-QUIET_ROUNDS = 2
+BLOCK_SIZE = 1 << 19
+ROW_COST = 256
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,30 +127,16 @@ def shared_keys(nodes: DataFrame, bands: int) -> DataFrame:
     return keys.join(common, "key").select("key", "node")
 
 
-def compared_pairs(keys: DataFrame, labels: DataFrame, leaders: int, turn: int, percent: int) -> DataFrame:
-    """Pairs of a group's member and one of its ``leaders`` from another component; sizes must allow the similarity.
+def leader_pairs(keys: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: each member of a key's group with the group's leader, where sizes allow the similarity.
 
-    Each leader stands for another component of its group.  One is of the largest; the others are of
-    the smallest, whose members have the fewest partners left to try.
+    The order that names leaders is the same for all keys, so groups of the same copies have the same leader.
     """
-    longer = F.xxhash64("key", F.element_at("bands", F.lit(turn * 5) % F.size("bands") + 1))
-    rows = keys.join(labels, "node").select(
-        (longer if turn else F.col("key")).alias("key"), "node", "label", "n")
-    parts = rows.groupBy("key", "label").agg(F.count(F.lit(1)).alias("members"), F.min(
-        F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "n")).alias("first"))
-    lead = F.struct(F.col("first.order").alias("order"), F.col("first.node").alias("node"), "label", F.col("first.n").alias("n"))
-    picked = [F.max_by(lead, F.struct("members", "first.order")).alias("l0")] + [
-        F.min_by(lead, F.struct("members", F.xxhash64("label", F.lit(turn * 1000 + k)))).alias(f"l{k}") for k in range(1, leaders)]
-    open_groups = (parts.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), *picked)
-                   .where("low != high").select("key", F.array_distinct(F.array(*[f"l{k}" for k in range(leaders)])).alias("lead")))
-    pairs = rows.join(open_groups, "key").select("node", "label", "n", F.explode("lead").alias("lead"))
+    rows = keys.join(nodes, "node")
+    lead = rows.groupBy("key").agg(F.max_by(F.struct("node", "n"), F.xxhash64("node")).alias("lead"))
     near = F.least("n", "lead.n") * 100 >= F.greatest("n", "lead.n") * percent
-    swap = F.col("node") < F.col("lead.node")
-    pick = lambda name: (F.when(swap, F.col(name)).otherwise(F.col(f"lead.{name}")),
-                         F.when(swap, F.col(f"lead.{name}")).otherwise(F.col(name)))
-    (a, b), (la, lb) = pick("node"), pick("label")
-    return (pairs.where((F.col("lead.label") != F.col("label")) & near)
-            .select(a.alias("a"), b.alias("b"), la.alias("label_a"), lb.alias("label_b")).distinct())
+    return (rows.join(lead, "key").where((F.col("node") != F.col("lead.node")) & near)
+            .select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct())
 
 
 def similar(left: str, right: str, percent: int) -> Column:
@@ -160,42 +144,107 @@ def similar(left: str, right: str, percent: int) -> Column:
     return both * 100 >= (F.size(left) + F.size(right) - both) * percent
 
 
+def merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` with one label for all that ``links (a, b)`` between labels connect."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.concat_ws(" ", "a", "b").alias("movie"))
+    merged = connected_components(ends).select(F.col("node").alias("label"), "component")
+    return labels.join(merged, "label", "left").select("node", F.coalesce("component", "label").alias("label"), "n")
+
+
+def open_blocks(keys: DataFrame, labels: DataFrame, block_size: int) -> DataFrame:
+    """``(node, label, family, low, high, second)``: what is left to compare, dealt into pairs of blocks.
+
+    A key's group is open if it has several components and members that its leader didn't settle.
+    Open groups that share a component form a family.  A family's largest component has blocks of its
+    own, which are compared with the others' blocks but not with each other: a group of copies that has
+    merged costs no more than its stragglers ask for.  A block holds about ``block_size`` shingles.
+    """
+    rows = keys.join(labels, "node")
+    unsettled = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("label").alias("least"), F.max("label").alias("most"))
+                 .where("members > 2 and least != most").select("key"))
+    members = stored(rows.join(unsettled, "key").select("key", "node", "label", "n"), "open")
+    families = connected_components(members.select(F.col("label").alias("node"), F.col("key").cast("string").alias("movie")).distinct())
+    rows = members.select("node", "label", "n").distinct().join(
+        families.select(F.col("node").alias("label"), F.col("component").alias("family")), "label")
+    parts = rows.groupBy("family", "label").agg(F.sum(F.col("n") + ROW_COST).alias("cost"))
+    blocks = lambda cost: F.ceil(cost / block_size).cast("int")
+    plan = parts.groupBy("family").agg(
+        F.max_by("label", F.struct("cost", "label")).alias("main"), blocks(F.max("cost")).alias("main_blocks"),
+        blocks(F.sum("cost") - F.max("cost")).alias("rest_blocks"))
+    is_main = F.col("label") == F.col("main")
+    place = F.xxhash64("node")
+    block = F.when(is_main, F.col("rest_blocks") + F.pmod(place, "main_blocks")).otherwise(F.pmod(place, "rest_blocks"))
+    last = F.col("rest_blocks") - 1 + F.when(is_main, 0).otherwise(F.col("main_blocks"))
+    return (rows.join(plan, "family").select("node", "label", "family", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+            .select("node", "label", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    (F.col("block") > F.col("other")).alias("second")))
+
+
+def links_between(label: np.ndarray, second: np.ndarray, tokens: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
+    """Distinct pairs of labels with similar sets: of the first block with the second, or within the only one.
+
+    Set ``i`` is ``tokens[bounds[i]:bounds[i + 1]]``.  For each set of the first block, the lists of
+    the sets that hold its tokens are counted, so memory stays within the size of the two blocks.
+    """
+    size = np.diff(bounds)
+    owner = np.repeat(np.arange(len(size)), size)
+    _, token = np.unique(tokens, return_inverse=True)
+    holders = owner[np.argsort(token, kind="stable")]
+    ends = np.cumsum(np.bincount(token))
+    starts = ends - np.bincount(token)
+    partner = second if second.any() else np.ones(len(size), bool)
+    found = []
+    for i in np.flatnonzero(~second):
+        held = token[bounds[i]:bounds[i + 1]]
+        length = ends[held] - starts[held]
+        at = np.arange(length.sum()) + np.repeat(starts[held] - np.cumsum(length) + length, length)
+        both = np.bincount(holders[at], minlength=len(size))
+        j = np.flatnonzero(partner & (label != label[i]) & (both * 100 >= (size + size[i] - both) * percent))
+        found.append(np.stack([np.full(len(j), label[i]), label[j]], 1))
+    return np.unique(np.sort(np.concatenate(found), 1), axis=0) if found else np.zeros((0, 2), int)
+
+
+def block_links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between the labels of each pair of blocks, by exact comparison of whole sets."""
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.combine_chunks()
+        names = rows["label"].combine_chunks().dictionary_encode()
+        sets = rows["shingles"].combine_chunks()
+        pairs = links_between(names.indices.to_numpy(), rows["second"].to_numpy(), sets.flatten().to_numpy(),
+                              np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())]), percent)
+        return pa.table({"a": names.dictionary.take(pa.array(pairs[:, 0])), "b": names.dictionary.take(pa.array(pairs[:, 1]))})
+
+    kind = blocks.schema["label"].dataType.simpleString()
+    return blocks.join(sets, "node").groupBy("family", "low", "high").applyInArrow(run, f"a {kind}, b {kind}").distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_PERCENT, bands: int = BANDS,
-                    band_hashes: int = BAND_HASHES, leaders: int = LEADERS) -> DataFrame:
+                    band_hashes: int = BAND_HASHES, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
     Two documents are linked when their sets of ``words``-word shingles have a Jaccard
     similarity of ``percent`` or more; ``component_id`` is the least id among all that links
     reach, and ``kept`` marks the document that has it.  Every link is confirmed on whole
-    sets.  A pair at exactly 80 percent shares a key with probability 0.99.  A document
-    without words is its own component.  One with a null id links with nothing and is kept;
-    its ``component_id`` is null.  Repeated rows get equal results.
+    sets.  A pair at exactly 80 percent shares a key with probability 0.99, and no pair that
+    shares one is missed.  A document without words is its own component.  One with a null id
+    links with nothing and is kept; its ``component_id`` is null.  Repeated rows get equal results.
     """
     sketches = stored(sketch(docs, words, 2 * bands * band_hashes), "sketches")
     nodes = stored(sketches.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.max("n_shingles").alias("n"), F.first("minhash").alias("minhash"))
         .withColumn("bands", band_keys(bands, band_hashes)).drop("minhash"), "nodes")
     keys = stored(shared_keys(nodes, bands), "keys")
-    labels = stored(nodes.join(keys.select("node").distinct(), "node", "left_semi")
-                    .select("node", F.col("node").alias("label"), "n", "bands"), "labels")
+    labels = stored(nodes.select("node", "n").distinct().join(keys.select("node").distinct(), "node", "left_semi")
+                    .select("node", F.col("node").alias("label"), "n"), "labels")
     sets = stored(whole_sets(docs, labels, words), "shingles")
-    turn = quiet = 0
-    while quiet < QUIET_ROUNDS:
-        pairs = compared_pairs(keys, labels, leaders if turn else 1, turn, percent)
-        links = stored(
-            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .where(similar("set_a", "set_b", percent)).select("label_a", "label_b").distinct(), "links")
-        turn += 1
-        if links.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
-        ends = links.select(F.explode(F.array("label_a", "label_b")).alias("node"),
-                            F.concat_ws(" ", "label_a", "label_b").alias("movie"))
-        merged = connected_components(ends).select(F.col("node").alias("label"), "component")
-        labels = stored(labels.join(merged, "label", "left").select(
-            "node", F.coalesce("component", "label").alias("label"), "n", "bands"), "labels")
+    links = stored(
+        leader_pairs(keys, labels.select("node", "n"), percent)
+        .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
+        .where(similar("set_a", "set_b", percent)).select("a", "b"), "links")
+    labels = stored(merge_labels(labels, links), "labels")
+    links = stored(block_links(open_blocks(keys, labels, block_size), sets, percent), "links")
+    labels = stored(merge_labels(labels, links), "labels")
     found = nodes.select("set_id", "node").join(labels.select("node", "label").distinct(), "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "node", "doc_id"))
     return (sketches.select("doc_id", "n_shingles", "set_id").join(found, "set_id", "left")
