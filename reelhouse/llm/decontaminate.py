@@ -1,16 +1,9 @@
 """Find benchmark items in documents by edit distance.
 
-An edit of one word changes few symbols of a word sequence's CGK embedding, a
-random walk over the sequence, so sequences a small edit distance apart are
-embedded a small Hamming distance apart.  Sampling a few places of the embedding
-gives a hash key that close sequences share; several walks and samples reach the
-wanted recall.
-
-Windows of an item's size are embedded wherever a document has an item's phrase
-in the place it has in the item.  This leaves out only windows that can't match:
-each edit breaks no more phrases than a phrase has words, so a match keeps a known
-number of an item's phrases, near their places.
-Windows that share a key with an item are then aligned with it exactly.
+Each edit breaks no more of an item's phrases than a phrase has words, and moves the
+rest by one word at most.  So a stretch of text within the allowed edits keeps a known
+number of the item's phrases, near their places.  The items are aligned exactly with
+every stretch that does, whatever their length, so no match is missed.
 """
 
 from __future__ import annotations
@@ -26,128 +19,155 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 
 from reelhouse.llm.samples import map_arrow
-from reelhouse.llm.texts import FACTOR, FOLDED_VALUES, IS_BREAK, find_words, hash_ranges, mix, plain_words, slices, windows
+from reelhouse.llm.texts import FOLDED_VALUES, IS_BREAK, find_words, hash_ranges, plain_words, slices, windows
 from reelhouse.tables import read_table
 
 SIMILARITY_PERCENT = 80
-WALKS = 4
-SAMPLES = 5
-PLACES = 3
 PHRASE = 3
 BLOCK_WORDS = 1_000_000
 FILTER_BITS = 22
+#: Places of items' phrases in texts that are held at a time.
+HITS = 1 << 22
 
 
-def embed(words: np.ndarray, starts: np.ndarray, size: int, walk: int) -> np.ndarray:
-    """The CGK embeddings, one row each, of the windows of ``size`` words at ``starts``.
+def align(item: list[int], text: list[int]) -> tuple[int, int]:
+    """``(edits, end)``: the least edit distance between ``item`` and any stretch of ``text``, and where that ends first.
 
-    At each step a walk writes its current word and moves on if a random bit, drawn for this
-    step and word, says so.  Past its end it writes 0.
+    Myers' bit-parallel algorithm: ``up`` and ``down`` hold where a column of the table of
+    distances rises or falls by one from word to word of the item.
     """
-    out = np.zeros((len(starts), 2 * size), np.uint64)
-    at = np.zeros(len(starts), np.int64)
-    for step in range(2 * size):
-        inside = at < size
-        word = np.where(inside, words[np.minimum(starts + at, len(words) - 1)], np.uint64(0))
-        out[:, step] = word
-        at += (mix(word + np.uint64(walk * 1_000_003 + step)) & np.uint64(1)).astype(np.int64)
-    return out
+    places = defaultdict(int)
+    for i, word in enumerate(item):
+        places[word] |= 1 << i
+    full, last = (1 << len(item)) - 1, 1 << len(item) - 1
+    up, down, edits = full, 0, len(item)
+    best = edits, 0
+    for end, word in enumerate(text, 1):
+        same = places.get(word, 0)
+        across = (((same & up) + up) ^ up) | same
+        right, left = down | (full & ~(across | up)), up & across
+        if right & last:
+            edits += 1
+        elif left & last:
+            edits -= 1
+            if edits < best[0]:
+                best = edits, end
+        right, left, same = right << 1, left << 1, same | down
+        up, down = full & (left | ~(same | right)), full & right & same
+    return best
 
 
-def window_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """``WALKS * SAMPLES`` keys for each window; each samples ``PLACES`` places that most walks reach."""
-    keys = []
-    for walk in range(WALKS):
-        walked = embed(words, starts, size, walk)
-        for sample in range(SAMPLES):
-            place = np.random.default_rng([size, walk, sample]).integers(0, max(1, 3 * size // 2), PLACES)
-            key = np.full(len(starts), walk * SAMPLES + sample, np.uint64)
-            for p in place:
-                key = mix(key * np.uint64(FACTOR) + walked[:, p])
-            keys.append(key)
-    return np.stack(keys, 1)
-
-
-def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """``(edits, end)``: the least edit distance between ``item`` and any stretch of ``text``, and where that ends first."""
-    across = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for i, word in enumerate(item):
-        new = np.empty_like(row)
-        new[0] = i + 1
-        new[1:] = np.minimum(row[:-1] + (text != word), row[1:] + 1)
-        row = np.minimum.accumulate(new - across) + across
-    return int(row.min()), int(row.argmin())
+@dataclass
+class Phrases:
+    """All phrases of one length: sorted hashes, and for each the items and offsets that hold it."""
+
+    hashes: np.ndarray
+    first: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, parts: list[tuple[np.ndarray, int, np.ndarray]]) -> Phrases:
+        """From ``(hashes, item, offsets)`` of each item."""
+        hashes, offsets = (np.concatenate([part[k] for part in parts]) for k in (0, 2))
+        items = np.repeat([part[1] for part in parts], [len(part[0]) for part in parts])
+        order = np.argsort(hashes, kind="stable")
+        known, first = np.unique(hashes[order], return_index=True)
+        return cls(known, np.append(first, len(order)), items[order], offsets[order])
+
+    def filter(self) -> np.ndarray:
+        bits = np.zeros(1 << FILTER_BITS, bool)
+        bits[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
+        return bits
+
+    def hits(self, at: np.ndarray, found: np.ndarray, bits: np.ndarray, reach: int,
+             limit: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``(items, starts, places)``: each item's start by a phrase of it, ``found`` at ``at``; about ``limit`` at a time.
+
+        Parts overlap, so that each stretch of ``reach`` words lies in one part as a whole.
+        """
+        maybe = np.flatnonzero(bits[found >> np.uint64(64 - FILTER_BITS)])
+        row = np.minimum(np.searchsorted(self.hashes, found[maybe]), len(self.hashes) - 1)
+        known = self.hashes[row] == found[maybe]
+        at, row = at[maybe[known]], row[known]
+        copies = self.first[row + 1] - self.first[row]
+        total = np.concatenate([[0], np.cumsum(copies)])
+        low = 0
+        while low < len(at):
+            end = max(low + 1, int(np.searchsorted(total, total[low] + limit, "right")) - 1)
+            high = int(np.searchsorted(at, at[end - 1] + reach, "right"))
+            n = copies[low:high]
+            entry = np.arange(total[high] - total[low]) + np.repeat(self.first[row[low:high]] - total[low:high] + total[low], n)
+            places = np.repeat(at[low:high], n)
+            yield self.items[entry], places - self.offsets[entry], places
+            low = end if high < len(at) else high
 
 
 @dataclass
 class ItemIndex:
-    """Benchmark items by phrase and by embedding key."""
+    """Benchmark items, and their phrases by length."""
 
     percent: int
     ids: list = field(default_factory=list)
     words: list[np.ndarray] = field(default_factory=list)
-    phrases: dict[int, dict[int, set[tuple[int, int]]]] = field(default_factory=lambda: defaultdict(lambda: defaultdict(set)))
-    keys: dict[int, set[int]] = field(default_factory=lambda: defaultdict(set))
+    parts: dict[int, list[tuple[np.ndarray, int, np.ndarray]]] = field(default_factory=lambda: defaultdict(list))
+    phrases: dict[int, Phrases] = field(default_factory=dict)
 
     def allowed(self, size: int) -> int:
         return size * (100 - self.percent) // 100
 
     def add(self, item_id: object, words: np.ndarray) -> None:
-        size, number = len(words), len(self.ids)
-        self.ids.append(item_id)
-        self.words.append(words)
+        size = len(words)
         length = max(1, min(PHRASE, size // (self.allowed(size) + 1)))
         at, phrases = windows(words, np.array([size]), length)
-        for offset, phrase in zip(at.tolist(), phrases.tolist()):
-            self.phrases[length][phrase].add((offset, size))
-        for key in window_keys(words, np.zeros(1, np.int64), size)[0].tolist():
-            self.keys[key].add(number)
+        self.parts[length].append((phrases, len(self.ids), at))
+        self.ids.append(item_id)
+        self.words.append(words)
 
     def frozen(self) -> ItemIndex:
-        """A copy that can be sent to tasks, with a bit filter over the phrases."""
-        return ItemIndex(self.percent, self.ids, self.words, {k: dict(v) for k, v in self.phrases.items()}, dict(self.keys))
-
-
-def phrase_filter(phrases: dict[int, set]) -> np.ndarray:
-    bits = np.zeros(1 << FILTER_BITS, bool)
-    bits[np.fromiter(phrases, np.uint64, len(phrases)) >> np.uint64(64 - FILTER_BITS)] = True
-    return bits
-
-
-def find_items(words: np.ndarray, counts: np.ndarray, index: ItemIndex, filters: dict[int, np.ndarray]) -> list[tuple[int, int, int, int, int]]:
+        """A copy that can be sent to tasks."""
+        return ItemIndex(self.percent, self.ids, self.words, {}, {length: Phrases.of(parts) for length, parts in self.parts.items()})
+
+
+def stretches(texts: np.ndarray, items: np.ndarray, starts: np.ndarray, least: np.ndarray, slack: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """``(text, item, first start, last start)`` wherever ``least[item]`` phrases agree on an item's start within ``slack[item]`` words."""
+    order = np.lexsort((starts, items, texts))
+    texts, items, starts = texts[order], items[order], starts[order]
+    here = np.arange(len(starts))
+    other = here + least[items] - 1
+    inside = np.minimum(other, len(starts) - 1)
+    here = here[(other < len(starts)) & (texts[inside] == texts) & (items[inside] == items) & (starts[inside] - starts <= slack[items])]
+    if not len(here):
+        return
+    text, item, low, high = texts[here], items[here], starts[here], starts[inside[here]]
+    new = np.ones(len(here), bool)
+    new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1] + slack[item[1:]])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(here)) - 1
+    yield from zip(text[first].tolist(), item[first].tolist(), low[first].tolist(), high[last].tolist())
+
+
+def find_items(words: np.ndarray, counts: np.ndarray, index: ItemIndex, filters: dict[int, np.ndarray],
+               limit: int = HITS) -> list[tuple[int, int, int, int, int]]:
     """``(text, item, edits, first word, end word)`` of the best match of every item that a text holds."""
     bounds = np.concatenate([[0], np.cumsum(counts)])
-    wanted = defaultdict(list)  # size -> starts, one for each phrase found
+    sizes = np.array([len(item) for item in index.words])
+    slack = np.array([index.allowed(size) for size in sizes.tolist()])
+    best = {}
     for length, phrases in index.phrases.items():
         at, found = windows(words, counts, length)
-        maybe = np.flatnonzero(filters[length][found >> np.uint64(64 - FILTER_BITS)])
-        for place, phrase in zip(at[maybe].tolist(), found[maybe].tolist()):
-            for offset, size in phrases.get(phrase, ()):
-                wanted[size].append(place - offset)
-    pairs = set()
-    for size, starts in wanted.items():
-        starts = np.sort(np.array(starts))
-        slack = index.allowed(size)
-        near = np.searchsorted(starts, starts + 2 * slack, "right") - np.searchsorted(starts, starts - 2 * slack)
-        starts = np.unique(starts[(near >= size - PHRASE + 1 - PHRASE * slack) & (starts > -size) & (starts < len(words))])
-        if not len(starts):
-            continue
-        keys = window_keys(np.concatenate([np.zeros(size, np.uint64), words, np.zeros(size, np.uint64)]), starts + size, size)
-        for start, row in zip(starts.tolist(), keys.tolist()):
-            pairs.update((start, number) for key in row for number in index.keys.get(key, ()) if len(index.words[number]) == size)
-    best = {}
-    for start, number in sorted(pairs):
-        item = index.words[number]
-        size, slack = len(item), index.allowed(len(item))
-        # A start before its text's first word belongs to the text of the window's middle.
-        text = int(np.searchsorted(bounds, min(max(start + size // 2, 0), len(words) - 1), "right")) - 1
-        low, high = max(bounds[text], start - slack), min(bounds[text + 1], start + size + slack)
-        edits, end = align(item, words[low:high])
-        if edits <= slack and edits < best.get((text, number), (slack + 1,))[0]:
-            back = align(item[::-1], words[low:low + end][::-1])[1]
-            best[text, number] = edits, int(low + end - back - bounds[text]), int(low + end - bounds[text])
-    return [(text, number, *found) for (text, number), found in sorted(best.items())]
+        text_of = np.repeat(np.arange(len(counts)), counts)
+        least = sizes - length + 1 - length * slack
+        for items, starts, places in phrases.hits(at, found, filters[length], int((sizes + slack).max()), limit):
+            for text, number, first, last in stretches(text_of[places], items, starts, least, slack):
+                size, most = int(sizes[number]), int(slack[number])
+                low, high = max(int(bounds[text]), first - most), min(int(bounds[text + 1]), last + size + most)
+                item, part = index.words[number].tolist(), words[low:high].tolist()
+                edits, end = align(item, part)
+                if edits <= most and (edits, low + end) < best.get((text, number), (most + 1,))[:2]:
+                    best[text, number] = edits, low + end, low + end - align(item[::-1], part[:end][::-1])[1]
+    return [(text, number, edits, int(first - bounds[text]), int(end - bounds[text]))
+            for (text, number), (edits, end, first) in sorted(best.items())]
 
 
 def item_blocks(benchmark: DataFrame, percent: int, block_words: int) -> Iterator[ItemIndex]:
@@ -168,7 +188,7 @@ def item_blocks(benchmark: DataFrame, percent: int, block_words: int) -> Iterato
 def search(frozen: Broadcast, texts: pa.Array) -> Iterator[tuple[int, int, list[tuple[int, int, int, int, int]]]]:
     """For each slice of texts its rows and ``find_items``."""
     index = frozen.value
-    filters = {length: phrase_filter(phrases) for length, phrases in index.phrases.items()}
+    filters = {length: phrases.filter() for length, phrases in index.phrases.items()}
     for first, end, data, offsets in slices(texts):
         starts, ends, counts = find_words(data, offsets, IS_BREAK)
         yield first, end, find_items(hash_ranges(data, starts, ends, FOLDED_VALUES), counts, index, filters)
