@@ -42,12 +42,12 @@ def byte_letters() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
-    """The byte-level BPE whose ranks equal its ids, from the content of its JSON file."""
+    """The byte-level BPE whose ranks equal its ids, with its added tokens, from the content of its JSON file."""
     model = json.loads(vocabulary)
-    special = {x["content"] for x in model["added_tokens"]}
+    special = {x["content"]: x["id"] for x in model["added_tokens"]}
     letters = byte_letters()
     ranks = {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def capacities(tokens: int, capacity: int) -> np.ndarray:
@@ -87,7 +87,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
                    batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """One row per piece: ``(doc_id, start, length, doc_tokens, sequence_id, offset, ids)``.
 
-    A document's ids are its text's, then ``end_id``; a null text counts as empty.  ``start``
+    A document's ids are its text's, then ``end_id``; a null text counts as empty.  An added
+    token of the vocabulary, such as ``<|endoftext|>``, has its own id in texts too.  ``start``
     counts the document's ids before the piece, ``offset`` the sequence's.  ``ids`` holds
     little-endian unsigned 32-bit numbers.  Pieces of a sequence are gapless, and lengths are
     ``capacity``, a power of two, or less.  Repeated rows are packed each for itself.  A task
@@ -121,7 +122,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
         for batch in batches:
             name_type = batch.column(0).type
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(np.array(encoding.encode_ordinary(text.as_py() or "") + [end_id], "<u4"))
+                ids.append(np.array(encoding.encode(text.as_py() or "", allowed_special="all") + [end_id], "<u4"))
                 names.append(name)
                 held += len(ids[-1])
                 if held >= batch_tokens:
