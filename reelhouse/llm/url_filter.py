@@ -1,9 +1,13 @@
 """Judge page addresses by a curated list, and by association rules where the list is silent.
 
-The curated rules decide what they cover.  Their blocks label addresses, and
-frequent-pattern growth mines the combinations of address tokens that go with a
-block among all addresses; one that no rule covers counts as not blocked.  Rules with enough support and confidence judge the rest; an inverted
-index from tokens to rules finds those that an address fulfils.
+The curated rules decide what they cover.  Frequent-pattern growth mines the
+combinations of address tokens that go with a block among labelled addresses.  Rules
+with enough support and confidence judge the rest; an inverted index from tokens to
+rules finds those that an address fulfils.
+
+Labels should come from another source than the curated rules.  Without any, the
+curated rules' blocks are the labels and all other addresses count as not blocked, so
+what is mined says little about addresses that no curated rule covers.
 """
 
 from __future__ import annotations
@@ -70,14 +74,17 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     return kept
 
 
-def judge_addresses(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
+def judge_addresses(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, labels: DataFrame | None = None) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages``.
 
     Where no curated rule fits, an address is blocked if it has all tokens of a mined rule, else
-    allowed; so are null and empty ones.
+    allowed; so are null and empty ones.  ``labels`` has ``url`` and a boolean ``blocked``, and
+    rules are mined from its rows where that isn't null; without it, from the curated rules' verdicts.
     """
     judged = with_rule(with_address(pages.select("page_id", "url")), rules).withColumn("tokens", tokens())
-    mined = mine_rules(judged)
+    labelled = judged if labels is None else (
+        with_address(labels.where("blocked is not null")).select(tokens().alias("tokens"), F.when(F.col("blocked"), "block").alias("ruled")))
+    mined = mine_rules(labelled)
     index = defaultdict(list)
     for number, rule in enumerate(mined):
         for token in rule:
