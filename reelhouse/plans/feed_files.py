@@ -36,26 +36,19 @@ def _versions_schema(ts_type: str) -> str:
     return ", ".join(cols + ["version_offset BIGINT", f"version_at {ts_type.upper()}", "op STRING"])
 
 
-def stored_versions(spark: SparkSession, commits: list[dict], ts_type: str) -> DataFrame:
-    """The latest version per key over the last committed base and the deltas committed after it."""
+def stored_versions(spark: SparkSession, base: str, deltas: list[str], ts_type: str) -> DataFrame:
+    """The latest version per key over the folder ``base`` and the ``deltas`` written after it."""
     schema = _versions_schema(ts_type)
-    start = max(i for i, c in enumerate(commits) if "base" in c)
-    deltas = _deltas(commits[start:])
-    out = spark.read.schema(schema).parquet(commits[start]["base"]).select(*VERSION_FIELDS)
+    out = spark.read.schema(schema).parquet(base).select(*VERSION_FIELDS)
     for folder in deltas:
         out = out.unionByName(spark.read.schema(schema).parquet(folder).select(*VERSION_FIELDS))
     return latest_versions(out) if deltas else out
 
 
-def _deltas(commits: list[dict]) -> list[str]:
-    """Folders of deltas after the last base, each once."""
-    folders: dict[str, None] = {}
-    for c in commits:
-        if "base" in c:
-            folders = {}
-        else:
-            folders[c["delta"]] = None
-    return list(folders)
+def _since_last_base(commits: list[dict]) -> tuple[str, list[str]]:
+    """The last committed base and the folders of deltas after it, each once."""
+    start = max(i for i, c in enumerate(commits) if "base" in c)
+    return commits[start]["base"], list(dict.fromkeys(c["delta"] for c in commits[start + 1:]))
 
 
 def apply_feed_files(export: DataFrame, feed: DataFrame, root: str, files_per_step: int = 240,
@@ -87,12 +80,13 @@ def apply_feed_files(export: DataFrame, feed: DataFrame, root: str, files_per_st
         added = [{"file": name, "delta": folder} for name in files]
         log.commit_all(len(commits), added)
         commits += added
-        if len(_deltas(commits)) >= compact_every:
-            base = log.new_folder("base", len(commits))
-            stored_versions(spark, commits, ts_type).write.parquet(base)
-            log.commit(len(commits), base=base)
-            commits.append({"base": base})
-    return current_rows(stored_versions(spark, commits, ts_type)).select(*RAW_COLUMNS, *VERSION_COLUMNS)
+        base, deltas = _since_last_base(commits)
+        if len(deltas) >= compact_every:
+            new_base = log.new_folder("base", len(commits))
+            stored_versions(spark, base, deltas, ts_type).write.parquet(new_base)
+            log.commit(len(commits), base=new_base)
+            commits.append({"base": new_base})
+    return current_rows(stored_versions(spark, *_since_last_base(commits), ts_type)).select(*RAW_COLUMNS, *VERSION_COLUMNS)
 
 
 def apply_feed_files_restartable_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -101,12 +101,13 @@ def run_feed_upsert(spark: SparkSession, export: DataFrame, landing: str, root:
         deltas, base = state["deltas"] + [delta], state["base"]
         if len(deltas) >= compact_every:
             base = log.new_folder("base", batch_id)
-            stored_versions(spark, {"base": state["base"], "deltas": deltas}, ts_type).write.parquet(base)
+            stored_versions(spark, state["base"], deltas, ts_type).write.parquet(base)
             deltas = []
         log.commit(batch_id, base=base, deltas=deltas)
 
     _drain(feed_stream(spark, landing, schema, max_files), f"{root}/_checkpoint", apply)
-    return current_rows(stored_versions(spark, log.latest(), ts_type))
+    last = log.latest()
+    return current_rows(stored_versions(spark, last["base"], last["deltas"], ts_type))
 
 
 def run_refresh_warehouse(spark: SparkSession, export: DataFrame, landing: str, root: str,
@@ -137,9 +138,9 @@ def run_refresh_warehouse(spark: SparkSession, export: DataFrame, landing: str,
         deltas, base = last["deltas"] + [delta], last["base"]
         if len(deltas) >= compact_every:
             base = log.new_folder("base", batch_id)
-            stored_versions(spark, {"base": last["base"], "deltas": deltas}, ts_type).write.parquet(base)
+            stored_versions(spark, last["base"], deltas, ts_type).write.parquet(base)
             deltas = []
-        merged = stored_versions(spark, {"base": base, "deltas": deltas}, ts_type)
+        merged = stored_versions(spark, base, deltas, ts_type)
         touched = valid_messages(batch).select("id")
         if not last["collapsed"]:
             touched = touched.union(repeated_export_keys(export))

@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from compare import as_bag
+from reelhouse.operators.feed import merge_into_source, valid_messages
 from reelhouse.operators.graph import connected_components
-from reelhouse.sources.store import table_exists
-from reelhouse.streaming.feed import run_dedup_feed, run_edit_bursts
-from reelhouse.tables import read_table
+from reelhouse.operators.normalize import build_all
+from reelhouse.sources.store import read_warehouse, table_exists
+from reelhouse.streaming.commits import CommitLog
+from reelhouse.streaming.feed import run_dedup_feed, run_edit_bursts, run_feed_upsert, run_refresh_warehouse
+from reelhouse.tables import RAW_COLUMNS, read_raw_export, read_table
 
 
 def land(feed, folder: str, newest_first: bool) -> None:
@@ -45,6 +49,41 @@ def test_bursts_do_not_depend_on_file_order(spark, data_root, tmp_path):
     assert found[0] == found[1] and found[0]
 
 
+def deliver(source: str, landing: str, names: range) -> None:
+    """Link some of the files that ``land`` made into a folder that a stream reads."""
+    os.makedirs(landing, exist_ok=True)
+    for k in names:
+        os.link(f"{source}/{k}.parquet", f"{landing}/{k}.parquet")
+
+
+def test_upserted_source_equals_the_merge_after_a_stop(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    export, feed = read_raw_export(spark, base), read_table(spark, base, "movie_feed")
+    land(feed, str(tmp_path / "files"), newest_first=True)
+    landing, root = str(tmp_path / "in"), str(tmp_path / "out")
+    deliver(str(tmp_path / "files"), landing, range(1, 4))
+    run_feed_upsert(spark, export, landing, root, feed.schema, max_files=1, compact_every=2)
+    deliver(str(tmp_path / "files"), landing, range(4, 7))
+    got = run_feed_upsert(spark, export, landing, root, feed.schema, max_files=1, compact_every=2)
+    assert as_bag(got.collect()) == as_bag(merge_into_source(export, valid_messages(feed)).collect())
+
+
+def test_streamed_warehouse_equals_a_full_build_after_a_stop(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    export, feed = read_raw_export(spark, base), read_table(spark, base, "movie_feed")
+    land(feed, str(tmp_path / "files"), newest_first=False)
+    landing, root = str(tmp_path / "in"), str(tmp_path / "out")
+    deliver(str(tmp_path / "files"), landing, range(1, 4))
+    run_refresh_warehouse(spark, export, landing, root, feed.schema, max_files=3, compact_every=2)
+    deliver(str(tmp_path / "files"), landing, range(4, 7))
+    counts = run_refresh_warehouse(spark, export, landing, root, feed.schema, max_files=2, compact_every=2)
+    stored = read_warehouse(spark, CommitLog(spark, root).latest()["warehouse"])
+    want = {t: as_bag(df.collect()) for t, df in
+            build_all(merge_into_source(export, valid_messages(feed)).select(*RAW_COLUMNS)).items()}
+    assert {t: as_bag(df.collect()) for t, df in stored.items()} == want
+    assert {r.table_name: r.n_rows for r in counts.collect()} == {t: len(rows) for t, rows in want.items()}
+
+
 def test_unfinished_components_raise(spark):
     chain = spark.createDataFrame([(k + d, f"m{k}") for k in range(30) for d in (0, 1)], "node long, movie string")
     with pytest.raises(RuntimeError):
