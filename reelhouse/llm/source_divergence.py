@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.samples import map_arrow
-from reelhouse.llm.store import stored
+from reelhouse.llm.store import discard, maybe_in, stored
 from reelhouse.llm.texts import FACTOR, find_words, hash_ranges, mix, slices
 from reelhouse.tables import read_table
 
@@ -32,7 +32,7 @@ TOP_TERMS = 50
 SMOOTHING = 5
 UNIT = 1_000_000_000
 SLICE_BYTES = 1 << 24
-BLOCK_CELLS = 1 << 21
+BLOCK_CELLS = 1 << 16
 
 CHUNKS = "lang string, chunk string, n_docs bigint, docs array<bigint>, sources array<string>, counts array<bigint>"
 
@@ -89,19 +89,38 @@ def split_terms(chunk: Column) -> Column:
     return F.regexp_extract_all(F.translate(chunk, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(TERM), F.lit(0))
 
 
-def kept_terms(chunks: DataFrame, min_docs: int) -> DataFrame:
-    """``(lang, chunk, term, times)`` for the terms that at least ``min_docs`` documents of the language have."""
+def term_bounds(chunks: DataFrame, min_docs: int) -> DataFrame:
+    """``(lang, chunk, term, times, sure)`` for the terms that ``min_docs`` documents of the language may have.
+
+    ``sure`` says that one chunk alone has so many documents.
+    """
     totals = chunks.groupBy("lang", "chunk").agg(F.sum("n_docs").alias("n_docs"))
     distinct = totals.select("chunk").distinct()
     terms = distinct.select("chunk", F.explode(split_terms(F.col("chunk"))).alias("term")).groupBy("chunk", "term").agg(F.count(F.lit(1)).alias("times"))
     parts = stored(totals.join(terms, "chunk"), "terms")
-    bounds = parts.groupBy("lang", "term").agg(F.max("n_docs").alias("least"), F.sum("n_docs").alias("most")).where(F.col("most") >= min_docs)
-    sure = F.col("least") >= min_docs
-    unsure = parts.join(bounds.where(~sure), ["lang", "term"]).select("lang", "chunk", "term")
-    counted = (chunks.select("lang", "chunk", "docs").join(unsure, ["lang", "chunk"]).select("lang", "term", F.explode("docs").alias("doc"))
-               .distinct().groupBy("lang", "term").count().where(F.col("count") >= min_docs))
-    kept = bounds.where(sure).select("lang", "term").unionByName(counted.select("lang", "term"))
-    return parts.join(kept, ["lang", "term"]).select("lang", "chunk", "term", "times")
+    bounds = (parts.groupBy("lang", "term").agg(F.max("n_docs").alias("least"), F.sum("n_docs").alias("most"))
+              .where(F.col("most") >= min_docs).select("lang", "term", (F.col("least") >= min_docs).alias("sure")))
+    found = stored(parts.join(bounds, ["lang", "term"]).select("lang", "chunk", "term", "times", "sure"), "bounds")
+    discard(parts)
+    return found
+
+
+def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
+    """``(lang, source, term, n)``: occurrences of the terms that at least ``min_docs`` documents of the language have."""
+    chunks = stored(count_chunks(docs, min_docs), "chunks")
+    bounds = term_bounds(chunks, min_docs)
+    unsure = bounds.where("not sure").select("lang", "chunk", "term")
+    holders = (maybe_in(chunks.select("lang", "chunk", "docs"), unsure, ["lang", "chunk"]).join(unsure, ["lang", "chunk"])
+               .select("lang", "term", F.explode("docs").alias("doc")).distinct().groupBy("lang", "term").count())
+    counted = holders.where(F.col("count") >= min_docs).select("lang", "term")
+    kept = stored(bounds.where("sure").unionByName(bounds.join(counted, ["lang", "term"], "left_semi").where("not sure"))
+                  .select("lang", "chunk", "term", "times"), "kept")
+    rows = maybe_in(chunks.select("lang", "chunk", "sources", "counts"), kept, ["lang", "chunk"]).join(kept, ["lang", "chunk"])
+    out = stored(rows.select("lang", "term", "times", F.explode(F.arrays_zip("sources", "counts")).alias("x"))
+                 .groupBy("lang", F.col("x.sources").alias("source"), "term")
+                 .agg(F.sum(F.col("x.counts") * F.col("times")).alias("n")), "counts")
+    discard(chunks, bounds, kept)
+    return out
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -145,13 +164,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     above its language.  Ties go by item.  Null text, language and source count as empty.  Other columns are ignored.
     """
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    chunks = stored(count_chunks(docs, min_docs), "chunks")
-    kept = stored(kept_terms(chunks, min_docs), "kept")
-    counts = stored(
-        chunks.select("lang", "chunk", "sources", "counts").join(kept, ["lang", "chunk"])
-        .select("lang", "term", "times", F.explode(F.arrays_zip("sources", "counts")).alias("x"))
-        .groupBy("lang", F.col("x.sources").alias("source"), "term").agg(F.sum(F.col("x.counts") * F.col("times")).alias("n")), "counts")
-
+    counts = term_counts(docs, min_docs)
     whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
     langs = whole.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count(F.lit(1)).alias("terms"))
     held = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
