@@ -25,11 +25,12 @@ def lenient_int(c: Column | str) -> Column:
     """The lenient integer rule of the genre bridge.
 
     Outer white space is ignored; an optional sign, digits and an optional
-    fraction give the integer part ("2553.7" gives 2553).  Other text, and
-    values outside the 32-bit range, give null.
+    fraction give the integer part ("2553.7" gives 2553, ".5" and "." give 0).
+    Other text, and values outside the 32-bit range, give null.
     """
-    part = F.regexp_extract(trim_space(c), r"^([+-]?[0-9]+)(\.[0-9]*)?$", 1)
-    return F.when(part != "", part).try_cast("int")
+    t = trim_space(c)
+    number = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]*)\z")
+    return F.when(number, F.regexp_replace(t, r"^([+-]?)([0-9]*).*", "$10$2")).try_cast("int")
 
 
 def whole_int(c: Column | str) -> Column:

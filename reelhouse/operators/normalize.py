@@ -27,17 +27,18 @@ class BridgeSpec:
     bridge_table: str
     dimension_table: str
     integer_keys: bool
+    text_after: bool  # elements count even if text follows the list
 
     @property
     def code_field(self) -> str:
         return LIST_CODE_FIELDS[self.list_column]
 
 
-GENRES = BridgeSpec("genres", "genre_id", "genre_name", "movie_genres", "genres", True)
+GENRES = BridgeSpec("genres", "genre_id", "genre_name", "movie_genres", "genres", True, True)
 COMPANIES = BridgeSpec("production_companies", "company_id", "company_name",
-                       "movie_prod_companies", "prod_companies", False)
+                       "movie_prod_companies", "prod_companies", False, False)
 COUNTRIES = BridgeSpec("production_countries", "country_code", "country_name",
-                       "movie_prod_countries", "prod_countries", False)
+                       "movie_prod_countries", "prod_countries", False, False)
 BRIDGES = (GENRES, COMPANIES, COUNTRIES)
 
 
@@ -67,13 +68,13 @@ def build_movies(raw: DataFrame, imdb_prefix: int = 3) -> DataFrame:
     return raw.select(*cols).where(F.col("tmdb_id").isNotNull())
 
 
-def explode_list(raw: DataFrame, spec: BridgeSpec) -> DataFrame:
+def explode_list(raw: DataFrame, spec: BridgeSpec, text_after: bool = False) -> DataFrame:
     """One row per object element of ``spec.list_column``: (movie_id, code, name).
 
-    Null ids and null fields are kept; callers filter.
+    Cells with text after the list count only with ``text_after``.  Null ids and null fields are kept; callers filter.
     """
     return (raw.select(F.col("id").alias("movie_id"),
-                       F.explode(list_elements(F.col(_q(spec.list_column)), spec.code_field)).alias("e"))
+                       F.explode(list_elements(F.col(_q(spec.list_column)), spec.code_field, text_after)).alias("e"))
             .select("movie_id", F.col("e.code").alias("code"), F.col("e.name").alias("name")))
 
 
@@ -83,7 +84,7 @@ def build_bridge(raw: DataFrame, spec: BridgeSpec) -> DataFrame:
     Genre keys follow the lenient integer rule; company and country keys stay
     as text, so padded or prefixed movie ids survive there.
     """
-    e = explode_list(raw, spec)
+    e = explode_list(raw, spec, spec.text_after)
     if spec.integer_keys:
         key, code = lenient_int(F.col("movie_id")), lenient_int(F.col("code"))
     else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reelhouse.functions import is_digit_key, lenient_int, release_year, strip_prefix, whole_int
+from reelhouse.functions.titles import normalize_text
 
 
 def _eval(spark, values, fn):
@@ -14,11 +15,16 @@ def _eval(spark, values, fn):
 
 def test_lenient_int(spark):
     values = ["12", " 12 ", "2553.7", "-4.9", "+7", "12.", ".5", "x-5", "1e2", "", None, "2147483648",
-              "-2147483648", "12\n", "1 2", "0012"]
-    expected = [12, 12, 2553, -4, 7, 12, None, None, None, None, None, None, -2147483648, 12, None, 12]
+              "-2147483648", "12\n", "1 2", "0012", ".", "-.5", "+", "1.2.3", "02147483647"]
+    expected = [12, 12, 2553, -4, 7, 12, 0, None, None, None, None, None, -2147483648, 12, None, 12, 0, 0, None, None, 2147483647]
     assert _eval(spark, values, lenient_int) == expected
 
 
+def test_normalized_titles():
+    titles = ["Amélie & the  Straße!", "हिन्दी", "ＡＢＣ—1½", "--", "", None, "I'm"]
+    assert [normalize_text(t) for t in titles] == ["amelie the strasse", "हनद", "abc 11 2", "", "", None, "i m"]
+
+
 def test_whole_int(spark):
     values = ["12", " 12", "12.0", "x-5", "-3", "99999999999", None, "1954-03-22"]
     assert _eval(spark, values, whole_int) == [12, 12, None, None, -3, None, None, None]

@@ -17,10 +17,10 @@ from reelhouse.tables import RAW_COLUMNS, read_raw_export
 def _lenient(text):
     if text is None:
         return None
-    m = re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?", text.strip())
-    if not m:
+    m = re.fullmatch(r"([+-]?)([0-9]*)(\.[0-9]*)?", text.strip())
+    if not m or text.strip() in ("", "+", "-"):
         return None
-    v = int(text.strip().split(".")[0])
+    v = int(f"{m[1]}0{m[2]}")
     return v if -2**31 <= v < 2**31 else None
 
 

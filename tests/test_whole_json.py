@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import list_elements
+from reelhouse.operators.normalize import COMPANIES, COUNTRIES, GENRES, build_bridge
 from reelhouse.operators.request_log import parse_requests
+from reelhouse.plans.quality import explode_list_elements, unparsed_list_cells
 
 ONE = "[{'id': 1, 'name': 'x'}]"
 
@@ -21,6 +23,15 @@ def test_list_cells(spark, cell, found):
     assert (None if out is None else len(out)) == found
 
 
+def test_only_genres_may_have_text_after_their_list(spark):
+    cells = [ONE + " junk", ONE + "]", f" {ONE}\n{{", "junk " + ONE, ONE[:-1]]  # made-up damage
+    raw = spark.createDataFrame([(str(k), c, c, c.replace("id", "iso_3166_1")) for k, c in enumerate(cells)],
+                                "id string, genres string, production_companies string, production_countries string")
+    assert sorted(r.movie_tmdb_id for r in build_bridge(raw, GENRES).collect()) == [0, 1, 2]
+    assert build_bridge(raw, COMPANIES).count() == build_bridge(raw, COUNTRIES).count() == explode_list_elements(raw).count() == 0
+    assert [r.n_unparsed for r in unparsed_list_cells(raw).collect()] == [5, 5, 5]
+
+
 def test_requests(spark):
     texts = {'{"tmdb_id": "5"}': None, ' {"tmdb_id": "5"}\n': None, '{"tmdb_id": "5"} x': "not_json", '{"tmdb_id":"5"}{"x":1}': "not_json",
              '{"tmdb_id":"5"},{"x":1}': "not_json", "": "not_json", "[1]": "not_object"}
