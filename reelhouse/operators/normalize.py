@@ -8,6 +8,7 @@ Spark aggregates partially before the exchange.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -68,28 +69,28 @@ def build_movies(raw: DataFrame, imdb_prefix: int = 3) -> DataFrame:
     return raw.select(*cols).where(F.col("tmdb_id").isNotNull())
 
 
-def explode_list(raw: DataFrame, spec: BridgeSpec, text_after: bool = False) -> DataFrame:
+def explode_list(raw: DataFrame, spec: BridgeSpec, text_after: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per object element of ``spec.list_column``: (movie_id, code, name).
 
-    Cells with text after the list count only with ``text_after``.  Null ids and null fields are kept; callers filter.
+    Cells with text after the list count only with ``text_after``.  Columns named in ``keep`` come first.  Null ids and null fields are kept; callers filter.
     """
-    return (raw.select(F.col("id").alias("movie_id"),
+    return (raw.select(*keep, F.col("id").alias("movie_id"),
                        F.explode(list_elements(F.col(_q(spec.list_column)), spec.code_field, text_after)).alias("e"))
-            .select("movie_id", F.col("e.code").alias("code"), F.col("e.name").alias("name")))
+            .select(*keep, "movie_id", F.col("e.code").alias("code"), F.col("e.name").alias("name")))
 
 
-def build_bridge(raw: DataFrame, spec: BridgeSpec) -> DataFrame:
-    """A bridge table: one row per element, rows with any null removed.
+def build_bridge(raw: DataFrame, spec: BridgeSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """A bridge table: one row per element, rows with any null removed; columns of ``raw`` named in ``keep`` come first.
 
     Genre keys follow the lenient integer rule; company and country keys stay
     as text, so padded or prefixed movie ids survive there.
     """
-    e = explode_list(raw, spec, spec.text_after)
+    e = explode_list(raw, spec, spec.text_after, keep)
     if spec.integer_keys:
         key, code = lenient_int(F.col("movie_id")), lenient_int(F.col("code"))
     else:
         key, code = F.col("movie_id"), F.col("code")
-    out = e.select(key.alias("movie_tmdb_id"), code.alias(spec.code_column),
+    out = e.select(*keep, key.alias("movie_tmdb_id"), code.alias(spec.code_column),
                    F.col("name").alias(spec.name_column))
     return out.where(F.col("movie_tmdb_id").isNotNull() & F.col(spec.code_column).isNotNull()
                      & F.col(spec.name_column).isNotNull())
@@ -124,3 +125,9 @@ def list_cell_profile(raw: DataFrame, list_column: str) -> DataFrame:
         F.sum(F.when(arr.isNotNull() & (F.size(arr) > 0), 1).otherwise(0)).alias("n_parsed"),
         F.sum(F.when(arr.isNotNull(), n_obj).otherwise(0)).alias("n_elements"),
     )
+
+
+def one_row_per_movie(movies: DataFrame) -> DataFrame:
+    """One row for each ``tmdb_id``: of several, the one with the greatest tuple of its texts in column order (null lowest)."""
+    best = movies.groupBy("tmdb_id").agg(F.max(F.struct(*[F.col(_q(c)) for c in movies.columns])).alias("row"))
+    return best.select("row.*")
