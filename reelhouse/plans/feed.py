@@ -9,7 +9,6 @@ from reelhouse.functions import epoch_micros, is_digit_key, lenient_int, utc_day
 from reelhouse.operators.feed import latest_messages, merge_into_source, messages, normalized_op, valid_messages
 from reelhouse.operators.normalize import BRIDGES, build_bridge, build_dimension, build_movies
 from reelhouse.operators.sequence import next_value, prior_max
-from reelhouse.plans.warehouse import build_warehouse
 from reelhouse.scratch import fresh_location
 from reelhouse.sources.store import read_warehouse, row_counts, write_table, write_tables
 from reelhouse.tables import FEED_COLUMNS, MOVIE_FEED, RAW_COLUMNS, read_raw_export, read_table
@@ -220,14 +219,6 @@ def new_movies_from_feed_job(spark, base_dir):
     return new_movies(read_raw_export(spark, base_dir), _valid(spark, base_dir))
 
 
-def incremental_refresh_warehouse_job(spark, base_dir):
-    """Build a warehouse from the export, then bring it up to date with the feed."""
-    target = fresh_location(spark, "warehouse")
-    export = read_raw_export(spark, base_dir)
-    build_warehouse(export, target).collect()
-    return incremental_refresh_warehouse(export, read_feed(spark, base_dir), target)
-
-
 # Reference SQL (DuckDB, over the input tables as views) ----------------------
 
 _RAW = ", ".join(RAW_COLUMNS)
