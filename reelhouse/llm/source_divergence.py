@@ -31,7 +31,7 @@ MIN_DOCS = 30
 TOP_TERMS = 50
 SMOOTHING = 5
 UNIT = 1_000_000_000
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 25
 BLOCK_CELLS = 1 << 16
 
 CHUNKS = "lang string, chunk string, n_docs bigint, docs array<bigint>, sources array<string>, counts array<bigint>"
@@ -56,7 +56,7 @@ def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
             starts, ends, words = find_words(data, offsets)
             if not len(starts):
                 continue
-            doc = np.repeat(np.arange(end - first), words)
+            doc = np.repeat(np.arange(end - first, dtype=np.int32), words)
             lang, source = (x.indices.to_numpy()[first:end][doc] for x in (langs, sources))
             key = mix(hash_ranges(data, starts, ends) + lang.astype(np.uint64) * np.uint64(FACTOR))
             order = np.lexsort((source, key))
@@ -68,7 +68,7 @@ def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
             chunk, part, one = (np.flatnonzero(x) for x in new)
             n_docs = np.diff(np.append(np.searchsorted(one, chunk), len(one)))
             few = n_docs < min_docs
-            ids = doc[one][np.repeat(few, n_docs)] + (TaskContext.get().partitionId() << 40) + done[0]
+            ids = doc[one][np.repeat(few, n_docs)].astype(np.int64) + (TaskContext.get().partitionId() << 40) + done[0]
             lists = lambda sizes: pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
             part_sizes = np.diff(np.append(np.searchsorted(part, chunk), len(part)))
             word = order[chunk]
@@ -90,18 +90,18 @@ def split_terms(chunk: Column) -> Column:
 
 
 def term_bounds(chunks: DataFrame, min_docs: int) -> DataFrame:
-    """``(lang, chunk, term, times, sure)`` for the terms that ``min_docs`` documents of the language may have.
+    """``(lang, chunk, term, sure)`` for the terms that ``min_docs`` documents of the language may have, a row for each time in a chunk.
 
-    ``sure`` says that one chunk alone has so many documents.
+    ``sure`` says that one chunk alone has so many documents.  Chunks are dealt once, and all their languages share one split.
     """
-    totals = chunks.groupBy("lang", "chunk").agg(F.sum("n_docs").alias("n_docs"))
-    distinct = totals.select("chunk").distinct()
-    terms = distinct.select("chunk", F.explode(split_terms(F.col("chunk"))).alias("term")).groupBy("chunk", "term").agg(F.count(F.lit(1)).alias("times"))
-    parts = stored(totals.join(terms, "chunk"), "terms")
-    bounds = (parts.groupBy("lang", "term").agg(F.max("n_docs").alias("least"), F.sum("n_docs").alias("most"))
-              .where(F.col("most") >= min_docs).select("lang", "term", (F.col("least") >= min_docs).alias("sure")))
-    found = stored(parts.join(bounds, ["lang", "term"]).select("lang", "chunk", "term", "times", "sure"), "bounds")
-    discard(parts)
+    totals = chunks.select("lang", "chunk", "n_docs").repartition("chunk").groupBy("chunk", "lang").agg(F.sum("n_docs").alias("n_docs"))
+    distinct = totals.groupBy("chunk").agg(F.collect_list(F.struct("lang", "n_docs")).alias("langs"))  # one entry a language
+    parts = stored(distinct.select("chunk", "langs", F.explode(split_terms(F.col("chunk"))).alias("term"))
+                   .select("chunk", "term", F.explode("langs").alias("x")).select("x.lang", "chunk", "x.n_docs", "term"), "terms")
+    bounds = stored(parts.groupBy("lang", "term").agg(F.max("n_docs").alias("least"), F.sum("n_docs").alias("most"))
+                    .where(F.col("most") >= min_docs).select("lang", "term", (F.col("least") >= min_docs).alias("sure")), "bounds")
+    found = stored(maybe_in(parts, bounds, ["lang", "term"]).join(bounds, ["lang", "term"]).select("lang", "chunk", "term", "sure"), "found")
+    discard(parts, bounds)
     return found
 
 
@@ -114,11 +114,11 @@ def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
                .select("lang", "term", F.explode("docs").alias("doc")).distinct().groupBy("lang", "term").count())
     counted = holders.where(F.col("count") >= min_docs).select("lang", "term")
     kept = stored(bounds.where("sure").unionByName(bounds.join(counted, ["lang", "term"], "left_semi").where("not sure"))
-                  .select("lang", "chunk", "term", "times"), "kept")
+                  .select("lang", "chunk", "term"), "kept")
     rows = maybe_in(chunks.select("lang", "chunk", "sources", "counts"), kept, ["lang", "chunk"]).join(kept, ["lang", "chunk"])
-    out = stored(rows.select("lang", "term", "times", F.explode(F.arrays_zip("sources", "counts")).alias("x"))
+    out = stored(rows.select("lang", "term", F.explode(F.arrays_zip("sources", "counts")).alias("x"))
                  .groupBy("lang", F.col("x.sources").alias("source"), "term")
-                 .agg(F.sum(F.col("x.counts") * F.col("times")).alias("n")), "counts")
+                 .agg(F.sum("x.counts").alias("n")), "counts")
     discard(chunks, bounds, kept)
     return out
 
