@@ -7,11 +7,13 @@ pair leaves its dimension with its last row, and no bridge is read as a whole.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import lenient_int
-from reelhouse.operators.feed import merge_into_source, valid_messages
+from reelhouse.operators.feed import current_rows, export_versions, latest_versions, merge_into_source, valid_messages
 from reelhouse.operators.normalize import BRIDGES, BridgeSpec, build_bridge, build_movies
 from reelhouse.plans.feed import read_feed, repeated_export_keys
 from reelhouse.scratch import cut_lineage, fresh_location
@@ -29,11 +31,15 @@ def _merged_counts(one: DataFrame, other: DataFrame, spec: BridgeSpec) -> DataFr
 
 
 def build_shared_warehouse(export: DataFrame, root: str, shares: int = 256) -> SharedTables:
-    """First load of the seven tables in shares; fails when ``root`` already holds tables."""
+    """First load of the seven tables and of their ``source`` in shares; fails when ``root`` already holds tables.
+
+    ``source`` has one raw row for each id with the message that it comes from, as ``merge_into_source``.
+    """
     tables = SharedTables(export.sparkSession, root, shares)
     if tables.state["tables"]:
         raise RuntimeError(f"tables already exist at {root}")
-    tables.write({"movies": (build_movies(export), F.col("tmdb_id"), None)}
+    source = current_rows(latest_versions(export_versions(export)))
+    tables.write({"source": (source, F.col("id"), None), "movies": (build_movies(export), F.col("tmdb_id"), None)}
                  | {s.bridge_table: (build_bridge(export, s), F.col("movie_tmdb_id"), None) for s in BRIDGES})
     tables.write({s.dimension_table: (_pair_counts(tables.read(s.bridge_table), s), F.col(s.code_column), None) for s in BRIDGES})
     return tables
@@ -54,33 +60,69 @@ def affected_rows(export: DataFrame, valid: DataFrame, touched: DataFrame) -> tu
     same = export.select("id").union(valid.select("id")).join(numbers, lenient_int("id") == F.col("number"), "left_semi")
     ids = cut_lineage(touched.select("id").union(same).where("id is not null").distinct())
     source = merge_into_source(export.join(ids, "id", "left_semi"), valid.join(ids, "id", "left_semi"))
-    return ids, numbers, cut_lineage(source.select(*RAW_COLUMNS))
+    return ids, numbers, cut_lineage(source)
+
+
+def counted(tables: SharedTables, feed: DataFrame) -> DataFrame:
+    """The feed without the files that were withdrawn."""
+    return feed.where(~F.col("feed_file").isin(tables.state["notes"].get("withdrawn", [])))
 
 
 def refresh_shares(tables: SharedTables, export: DataFrame, feed: DataFrame, changed: DataFrame | None = None) -> None:
     """Bring the tables in line with ``export`` and ``feed``, in one commit.
 
-    ``feed`` holds all messages so far, ``changed`` those that the tables don't have yet; without it all count as new.  The
-    first refresh also settles the ids that several export rows share, of which the merge keeps one.
+    ``feed`` holds all messages so far, ``changed`` those that the tables don't have yet; without it all count as new.
+    Withdrawn files don't count.
+    """
+    feed = counted(tables, feed)
+    _rebuild(tables, export, feed, feed if changed is None else counted(tables, changed))
+
+
+def withdraw_feed_files(tables: SharedTables, export: DataFrame, feed: DataFrame, files: Iterable[str]) -> None:
+    """Take files back out of the source and the warehouse, as if they had never arrived; later refreshes leave them out too.
+
+    Only movies that these files name are rebuilt, from their other messages and the export.
+    """
+    files = sorted(set(files))
+    withdrawn = sorted({*tables.state["notes"].get("withdrawn", []), *files})
+    rest = feed.where(~F.col("feed_file").isin(withdrawn))
+    _rebuild(tables, export, rest, feed.where(F.col("feed_file").isin(files)), withdrawn=withdrawn)
+
+
+def restore_feed_files(tables: SharedTables, export: DataFrame, feed: DataFrame, files: Iterable[str]) -> None:
+    """Apply withdrawn files again."""
+    files = sorted(set(files))
+    withdrawn = sorted(set(tables.state["notes"].get("withdrawn", [])) - set(files))
+    rest = feed.where(~F.col("feed_file").isin(withdrawn))
+    _rebuild(tables, export, rest, feed.where(F.col("feed_file").isin(files)), withdrawn=withdrawn)
+
+
+def _rebuild(tables: SharedTables, export: DataFrame, feed: DataFrame, changed: DataFrame, **notes: object) -> None:
+    """Rebuild the movies that ``changed`` names from ``export`` and ``feed``.
+
+    The first time also settles the ids that several export rows share, of which the merge keeps one.
     """
     valid = valid_messages(feed)
-    touched = (valid if changed is None else valid_messages(changed)).select("id")
+    touched = valid_messages(changed).select("id")
     if not tables.state["notes"].get("settled"):
         touched = touched.union(repeated_export_keys(export))
     ids, numbers, source = affected_rows(export, valid, touched)
     by_text, by_number = tables.shares_of(ids), tables.shares_of(numbers)
     stay = tables.read("movies", by_text).join(ids, F.col("tmdb_id") == F.col("id"), "left_anti")
-    changes = {"movies": (stay.unionByName(build_movies(source)), F.col("tmdb_id"), by_text)}
+    others = tables.read("source", by_text).join(ids, "id", "left_anti").select(source.columns)
+    raw = source.select(*RAW_COLUMNS)
+    changes = {"source": (others.unionByName(source), F.col("id"), by_text),
+               "movies": (stay.unionByName(build_movies(raw)), F.col("tmdb_id"), by_text)}
     for spec in BRIDGES:
         keys, shares = (numbers.toDF("key"), by_number) if spec.integer_keys else (ids.toDF("key"), by_text)
-        old, new = tables.read(spec.bridge_table, shares), build_bridge(source, spec)
+        old, new = tables.read(spec.bridge_table, shares), build_bridge(raw, spec)
         known = F.col("movie_tmdb_id") == F.col("key")
         steps = cut_lineage(_merged_counts(_pair_counts(old.join(keys, known, "left_semi"), spec, -1), _pair_counts(new, spec), spec).where("n != 0"))
         codes = tables.shares_of(steps.select(spec.code_column))
         pairs = _merged_counts(tables.read(spec.dimension_table, codes), steps, spec).where("n > 0")
         changes[spec.bridge_table] = (old.join(keys, known, "left_anti").unionByName(new), F.col("movie_tmdb_id"), shares)
         changes[spec.dimension_table] = (pairs, F.col(spec.code_column), codes)
-    tables.write(changes, settled=True)
+    tables.write(changes, settled=True, **notes)
 
 
 def incremental_refresh_warehouse_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,3 +131,14 @@ def incremental_refresh_warehouse_job(spark: SparkSession, base_dir: str) -> Dat
     tables = build_shared_warehouse(export, fresh_location(spark, "warehouse"), shares=32)
     refresh_shares(tables, export, read_feed(spark, base_dir))
     return row_counts(read_shared_warehouse(tables))
+
+
+def withdraw_feed_files_job(spark: SparkSession, base_dir: str, ending: str = "_07.csv") -> DataFrame:
+    """Apply the folder's feed, withdraw the files whose names have an ending, and return the source that is left."""
+    export, feed = read_raw_export(spark, base_dir), read_feed(spark, base_dir)
+    tables = build_shared_warehouse(export, fresh_location(spark, "warehouse"), shares=32)
+    refresh_shares(tables, export, feed)
+    # One short name for each delivery hour.
+    names = [r[0] for r in feed.where(F.col("feed_file").endswith(ending)).select("feed_file").distinct().collect()]
+    withdraw_feed_files(tables, export, feed, names)
+    return tables.read("source")

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from compare import as_bag
 from reelhouse.operators.feed import merge_into_source, valid_messages
 from reelhouse.operators.normalize import build_all
-from reelhouse.plans.incremental import build_shared_warehouse, read_shared_warehouse, refresh_shares
+from reelhouse.plans.incremental import (
+    build_shared_warehouse,
+    read_shared_warehouse,
+    refresh_shares,
+    restore_feed_files,
+    withdraw_feed_files,
+)
 from reelhouse.scratch import fresh_location
 from reelhouse.sources.shares import SharedTables
 from reelhouse.tables import RAW_COLUMNS, read_raw_export, read_table
@@ -55,5 +61,21 @@ def test_one_changed_movie_rewrites_one_share(spark, data_root):
     refresh_shares(tables, export, feed.unionByName(change), change)
     written = {t: spec["parts"][-1][1] for t, spec in tables.state["tables"].items() if spec["parts"][-1][0] != before[t]}
     assert {t: len(shares) for t, shares in written.items()} == {
-        "movies": 1, "movie_genres": 1, "movie_prod_companies": 1, "movie_prod_countries": 1}
+        "source": 1, "movies": 1, "movie_genres": 1, "movie_prod_companies": 1, "movie_prod_countries": 1}
     assert contents(tables) == rebuilt(export, feed.unionByName(change))
+
+
+def test_withdrawn_files_leave_no_trace_until_they_are_restored(spark, base_dir):
+    export, feed = read_raw_export(spark, base_dir), read_table(spark, base_dir, "movie_feed")
+    tables = build_shared_warehouse(export, fresh_location(spark, "warehouse"), shares=8)
+    refresh_shares(tables, export, feed)
+    source = lambda kept: as_bag(merge_into_source(export, valid_messages(kept)).collect())
+    names = sorted(r[0] for r in feed.select("feed_file").distinct().collect())[1::2]
+    rest = feed.where(~F.col("feed_file").isin(names))
+    withdraw_feed_files(tables, export, feed, names)
+    withdraw_feed_files(tables, export, feed, names[:3])
+    refresh_shares(tables, export, feed)  # a later run leaves them out
+    assert as_bag(tables.read("source").collect()) == source(rest)
+    assert contents(tables) == rebuilt(export, rest)
+    restore_feed_files(tables, export, feed, names)
+    assert as_bag(tables.read("source").collect()) == source(feed)
