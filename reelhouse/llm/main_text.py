@@ -9,6 +9,7 @@ pages, gives the most likely labelling of the whole chain by Viterbi decoding.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -35,27 +36,42 @@ class Block:
     wanted: bool | None = None
 
 
+@dataclass
+class OpenTag:
+    """A tag that isn't closed yet, and what holds for all text below it."""
+
+    name: str
+    features: list[str]
+    wanted: bool | None
+    inner: str
+    hidden: bool
+
+
+TOP = OpenTag("", [], None, "none", False)
+
+
 class BlockReader(HTMLParser):
-    """Collects the leaf blocks of one page.  Unclosed and stray tags are tolerated."""
+    """Collects the leaf blocks of one page.  Unclosed and stray tags are tolerated, and no block looks at all open tags."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.stack: list[tuple[str, list[str], bool | None]] = []
+        self.stack: list[OpenTag] = []
+        self.open: Counter[str] = Counter()
+        self.around: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         text = WHITE.sub(" ", "".join(self.parts)).strip(" ")
         if text:
-            features = {f for _, own, _ in self.stack for f in own}
-            inner = next((tag for tag, _, _ in reversed(self.stack) if tag not in INLINE), "none")
-            features |= {"bias", f"inner {inner}", f"length {min(len(text).bit_length(), 9)}",
+            top = self.stack[-1] if self.stack else TOP
+            features = set(self.around)
+            features |= {"bias", f"inner {top.inner}", f"length {min(len(text).bit_length(), 9)}",
                          f"links {min(4, 5 * self.linked // len(text))}"}
             features |= {"copyright"} if "©" in text else set()
             features |= {"sentence"} if text[-1] in ".!?\"'" else set()
-            wanted = next((w for _, _, w in reversed(self.stack) if w is not None), None)
-            self.blocks.append(Block(text, sorted(features), wanted))
+            self.blocks.append(Block(text, sorted(features), top.wanted))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -67,9 +83,12 @@ class BlockReader(HTMLParser):
             self.parts.append(" ")
         if tag not in VOID:
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-            wanted = next((v == "yes" for k, v in attrs if k == "data-wanted"), None)
+            top = self.stack[-1] if self.stack else TOP
+            wanted = next((v == "yes" for k, v in attrs if k == "data-wanted"), top.wanted)
             own = [] if tag in INLINE else [f"in {tag}", *(f"class {w}" for w in CLASS_WORD.findall(named))]
-            self.stack.append((tag, own, wanted))
+            self.stack.append(OpenTag(tag, own, wanted, top.inner if tag in INLINE else tag, top.hidden or tag in UNSEEN))
+            self.open[tag] += 1
+            self.around.update(own)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -82,22 +101,38 @@ class BlockReader(HTMLParser):
         self.leave(tag)
 
     def close_at(self, tag: str) -> int | None:
+        if not self.open[tag]:
+            return None
         for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
+            if self.stack[i].name == tag:
                 return i
-            if tag == "p" and self.stack[i][0] not in INLINE:
+            if tag == "p" and self.stack[i].name not in INLINE:
                 return None  # a paragraph ends within its container only
         return None
 
     def leave(self, tag: str) -> None:
         at = self.close_at(tag)
-        if at is not None:
-            del self.stack[at:]
+        while at is not None and len(self.stack) > at:
+            left = self.stack.pop()
+            self.open[left.name] -= 1
+            for f in left.features:
+                self.around[f] -= 1
+                if not self.around[f]:
+                    del self.around[f]
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """A comment without an end takes the rest of the page."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Marked sections, known or not, are no text."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
     def handle_data(self, data: str) -> None:
-        if not self.stack or self.stack[-1][0] not in UNSEEN:
+        if not self.stack or not self.stack[-1].hidden:
             self.parts.append(data)
-            if any(tag == "a" for tag, _, _ in self.stack[-3:]):
+            if any(tag.name == "a" for tag in self.stack[-3:]):
                 self.linked += len(data)
 
 

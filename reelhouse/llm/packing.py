@@ -23,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reelhouse.tables import read_table
 
@@ -50,6 +51,20 @@ def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Ids of whole texts.  A text that the fast encoder can't take, such as a million spaces, goes to the slow one."""
+
+    def __init__(self, vocabulary: str) -> None:
+        self.vocabulary, self.fast, self.slow = vocabulary, load_tokenizer(vocabulary), None
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            self.slow = self.slow or Tokenizer.from_str(self.vocabulary)
+            return self.slow.encode(text, add_special_tokens=False).ids
+
+
 def capacities(tokens: int, capacity: int) -> np.ndarray:
     """Room that adds up to ``tokens``: full sequences, then falling powers of two."""
     rest = tokens % capacity
@@ -99,7 +114,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     kind = docs.select("doc_id").schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_tokenizer(vocabulary.value)
+        encoder = Encoder(vocabulary.value)
         number = TaskContext.get().partitionId() << 40
         ids, held, names = [], 0, []
 
@@ -122,7 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
         for batch in batches:
             name_type = batch.column(0).type
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(np.array(encoding.encode(text.as_py() or "", allowed_special="all") + [end_id], "<u4"))
+                ids.append(np.array(encoder.encode(text.as_py() or "") + [end_id], "<u4"))
                 names.append(name)
                 held += len(ids[-1])
                 if held >= batch_tokens:
