@@ -18,11 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.samples import map_arrow
-from reelhouse.llm.store import stored
+from reelhouse.llm.store import discard, leftovers_deleted, maybe_in, stored, surely_not_in
 from reelhouse.llm.texts import LOWER_VALUES, find_words, hash_ranges, mix, slices, windows
 from reelhouse.operators.graph import connected_components
 from reelhouse.tables import read_table
@@ -255,14 +255,19 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILARI
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those that ``near_duplicates`` doesn't keep, with all their columns.
 
-    Of rows with the same id and text one stays.  Rows with a null id all stay.
+    Of rows with the same id and text one stays.  Rows with a null id all stay, and so do those of an id with several
+    texts if one of them is kept.  What becomes of an id is found without texts, and only documents whose id may
+    go or repeat are moved, once.
     """
-    found = stored(near_duplicates(docs), "groups")
-    rest = docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = (rest.select("doc_id", F.xxhash64("text").alias("same"), F.struct(*docs.columns).alias("row"))
-            .join(repeated, "doc_id", "left_semi").groupBy("doc_id", "same").agg(F.first("row").alias("row")).select("row.*"))
-    return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    with leftovers_deleted(docs.sparkSession):
+        found = stored(near_duplicates(docs).select("doc_id", "kept"), "groups", keep=True)
+    marks = stored(found.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("__rows"), F.max("kept").alias("__kept"))
+                   .where("__rows > 1 or not __kept"), "marks", keep=True)
+    discard(found)
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(1))
+    moved = (maybe_in(docs, marks, ["doc_id"]).join(marks, "doc_id", "left").where(F.coalesce("__kept", F.lit(True)))
+             .withColumn("__nth", F.row_number().over(same)).where("__rows is null or __nth = 1"))
+    return surely_not_in(docs, marks, ["doc_id"]).select(docs.columns).unionByName(moved.select(docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
