@@ -6,7 +6,8 @@ seen escapes to the next shorter one, with the escape probability of method C
 (the share of distinct followers).  The statistics are frozen before scoring, so
 the code length of every byte in every context is known beforehand; a text's
 code length under a language is a sum of table entries, and the shortest code
-wins.
+wins.  Only followers that were counted are stored, so the trees grow with the
+bounded sample of each language, and no context is left out.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ UNKNOWN = "und"
 BITS = 7
 SYMBOLS = 1 << BITS
 ORDER = 3
-TABLE_BYTES = 64 << 20
 
 
 def folded_bytes() -> np.ndarray:
@@ -75,69 +75,80 @@ def follower_counts(docs: DataFrame, languages: list[str]) -> list[tuple[np.ndar
 
 
 @dataclass
-class ContextTrees:
-    """Frozen code lengths: ``lengths[node_of[context], symbol]`` has one entry, in nats, for each language."""
-
-    languages: list[str]
-    node_of: np.ndarray
-    lengths: np.ndarray
-
-
-def longer(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probabilities in contexts with these follower counts, given those in the next shorter contexts."""
-    total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-    return np.where(total == 0, shorter, np.where(counts > 0, counts, kinds * shorter) / np.maximum(total + kinds, 1))
-
-
-def grow_trees(languages: list[str], counted: list[tuple[np.ndarray, np.ndarray]], most_bytes: int = TABLE_BYTES) -> ContextTrees:
-    """Context trees of up to ``most_bytes``; beyond that, the rarest long contexts are answered by shorter ones."""
-    cell = SYMBOLS * max(1, len(languages)) * 4
-    keys = np.concatenate([k for k, _ in counted]) if counted else np.zeros(0, np.int64)
-    n = np.concatenate([n for _, n in counted]) if counted else np.zeros(0, np.int64)
-    room = max(0, most_bytes // cell - SYMBOLS)
-
-    def frequent(symbols: int, room: int) -> np.ndarray:
-        part, place = np.unique((keys >> BITS) & ((1 << (BITS * symbols)) - 1), return_inverse=True)
-        order = np.argsort(-np.bincount(place, weights=n, minlength=len(part)), kind="stable")
-        return np.sort(part[order[:room]])
-
-    two = frequent(2, room)
-    three = frequent(3, room - len(two))
-    lengths = np.empty((SYMBOLS + len(two) + len(three), SYMBOLS, len(languages)), np.float32)
-    for i, (key, count) in enumerate(counted):
-        symbol, context = key & (SYMBOLS - 1), key >> BITS
-
-        def table(symbols: int, rows: np.ndarray) -> np.ndarray:
-            part = context & ((1 << (BITS * symbols)) - 1)
-            at = np.minimum(np.searchsorted(rows, part), len(rows) - 1)
-            ok = rows[at] == part
-            return np.bincount((at * SYMBOLS + symbol)[ok], weights=count[ok], minlength=len(rows) * SYMBOLS).reshape(-1, SYMBOLS)
-
-        none = longer(table(0, np.zeros(1, np.int64)), np.full((1, SYMBOLS), 1 / SYMBOLS))
-        p1 = longer(table(1, np.arange(SYMBOLS)), none)
-        p2 = longer(table(2, two), p1[two & (SYMBOLS - 1)]) if len(two) else p1[:0]
-        parts = [p1, p2]
-        if len(three):
-            end = three & (SYMBOLS ** 2 - 1)
-            at = np.minimum(np.searchsorted(two, end), len(two) - 1)
-            parts.append(longer(table(3, three), np.where((two[at] == end)[:, None], p2[at], p1[end & (SYMBOLS - 1)])))
-        lengths[:, :, i] = -np.log(np.concatenate(parts))
-    node_of = np.arange(SYMBOLS ** ORDER, dtype=np.int32)
-    pair = np.arange(SYMBOLS ** 2, dtype=np.int32) & (SYMBOLS - 1)
-    pair[two] = SYMBOLS + np.arange(len(two))
-    node_of = pair[node_of & (SYMBOLS ** 2 - 1)]
-    node_of[three] = SYMBOLS + len(two) + np.arange(len(three))
-    return ContextTrees(languages, node_of, lengths)
-
-
-def code_lengths(data: np.ndarray, offsets: np.ndarray, trees: ContextTrees) -> np.ndarray:
+class ContextTree:
+    """Frozen code lengths of one language, in nats, by the number of symbols in the context.
+
+    ``followers[order]`` are sorted contexts with a counted symbol, and ``lengths`` that symbol's code
+    lengths; ``known[order]`` are sorted contexts, and ``escapes`` the code lengths of going on to the shorter one.
+    """
+
+    followers: list[np.ndarray]
+    lengths: list[np.ndarray]
+    known: list[np.ndarray]
+    escapes: list[np.ndarray]
+
+
+def grow_tree(key: np.ndarray, n: np.ndarray) -> ContextTree:
+    """The context tree of one language's ``(context and symbol, count)`` pairs."""
+    tree = ContextTree([], [], [], [])
+    for order in range(ORDER + 1):
+        followers, place = np.unique(key & ((1 << (BITS * (order + 1))) - 1), return_inverse=True)
+        count = np.bincount(place, weights=n, minlength=len(followers))
+        known, at, kinds = np.unique(followers >> BITS, return_inverse=True, return_counts=True)
+        total = np.bincount(at, weights=count, minlength=len(known)) + kinds
+        tree.followers.append(followers)
+        tree.lengths.append(np.log(total[at] / count))
+        tree.known.append(known)
+        tree.escapes.append(np.log(total / kinds))
+    return tree
+
+
+def find(wanted: np.ndarray, known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(is known, value)`` of each wanted key; 0 for unknown ones."""
+    if not len(known):
+        return np.zeros(len(wanted), bool), np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    ok = known[at] == wanted
+    return ok, np.where(ok, values[at], 0.0)
+
+
+def symbol_lengths(key: np.ndarray, tree: ContextTree) -> np.ndarray:
+    """The code length of each symbol after its context; a key holds both."""
+    out = np.zeros(len(key))
+    left = np.arange(len(key))
+    for order in range(ORDER, -1, -1):
+        part = key[left] & ((1 << (BITS * (order + 1))) - 1)
+        counted, length = find(part, tree.followers[order], tree.lengths[order])
+        out[left] += np.where(counted, length, find(part >> BITS, tree.known[order], tree.escapes[order])[1])
+        left = left[~counted]
+    out[left] += np.log(SYMBOLS)
+    return out
+
+
+def distinct_keys(context: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct ``(context and symbol)`` keys, and each byte's place among them, without sorting the bytes."""
+    seen = np.zeros(SYMBOLS ** ORDER, bool)
+    seen[context] = True
+    used = np.flatnonzero(seen)
+    number = np.zeros(SYMBOLS ** ORDER, np.int32)
+    number[used] = np.arange(len(used))
+    pair = number[context].astype(np.int64) * SYMBOLS + symbol
+    seen = np.zeros(len(used) * SYMBOLS, bool)
+    seen[pair] = True
+    pairs = np.flatnonzero(seen)
+    place = np.zeros(len(seen), np.int32)
+    place[pairs] = np.arange(len(pairs))
+    return (used[pairs // SYMBOLS] << BITS) | (pairs % SYMBOLS), place[pair]
+
+
+def code_lengths(data: np.ndarray, offsets: np.ndarray, trees: list[ContextTree]) -> np.ndarray:
     """Each text's code length under each language; 0 for an empty text."""
-    out = np.zeros((len(offsets) - 1, len(trees.languages)))
+    out = np.zeros((len(offsets) - 1, len(trees)))
     full = np.flatnonzero(np.diff(offsets))
     if len(full):
-        context, symbol = contexts(data, offsets)
-        step = trees.lengths.reshape(-1, len(trees.languages))[trees.node_of[context].astype(np.int64) * SYMBOLS + symbol]
-        out[full] = np.add.reduceat(step, offsets[full], axis=0, dtype=np.float64)
+        key, place = distinct_keys(*contexts(data, offsets))
+        for i, tree in enumerate(trees):  # one language at a time, so that memory grows with the texts alone
+            out[full, i] = np.add.reduceat(symbol_lengths(key, tree)[place], offsets[full])
     return out
 
 
@@ -153,7 +164,8 @@ def identify_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     chosen = sample_ids(docs.where(~held_out(F.col("doc_id"))), "lang", per_language).select("doc_id")
     learned = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").where("lang is not null")
     languages = sorted(r[0] for r in learned.select("lang").distinct().collect())
-    trees = spark.sparkContext.broadcast(grow_trees(languages, follower_counts(learned, languages) if languages else []))
+    counted = follower_counts(learned, languages) if languages else []
+    trees = spark.sparkContext.broadcast([grow_tree(key, n) for key, n in counted])
 
     def predict(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         known = batch.column(2).to_numpy(zero_copy_only=False)

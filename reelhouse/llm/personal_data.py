@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.logistic import fit_weights
-from reelhouse.llm.spans import clear_of, count_kind, find_spans, redact, written
+from reelhouse.llm.spans import blocks_of, clear_of, count_kind, cut, find_spans, let, redact, written
 from reelhouse.tables import read_table
 
 EMAIL_PART = "[A-Za-z0-9._%+-]"
@@ -80,10 +80,10 @@ def vote(yes: Column, no: Column) -> Column:
 
 def with_votes(text: Column, spans: Column) -> Column:
     """The spans with the labelers' votes (1 personal, -1 not, 0 no opinion) and a feature, the length in steps of four."""
-    def judge(s: Column) -> Column:
-        found, low = s["found"], F.greatest(s["start"] - CONTEXT, F.lit(0))
-        before = F.lower(F.substr(text, (low + 1).cast("int"), (s["start"] - low).cast("int")))
-        after = F.substr(text, (s["end"] + 1).cast("int"), F.lit(1))
+    def judge(blocks: Column, s: Column) -> Column:
+        found = s["found"]
+        before = F.lower(cut(blocks, F.greatest(s["start"] - CONTEXT, F.lit(0)), s["start"]))
+        after = cut(blocks, s["end"], s["end"] + 1)
         number, is_name = digits(found), s["kind"] == "name"
         form = vote(is_name | F.length(number).isin(9, 10, 16) | passes_luhn(number), number.rlike(r"^([0-9])\1*$"))
         known = vote(is_name | ((s["kind"] == "account") & number.rlike(f"^(?:{ISSUERS})")), number.rlike("^(?:000|666)"))
@@ -92,7 +92,9 @@ def with_votes(text: Column, spans: Column) -> Column:
         return F.struct(s["start"], s["end"], s["kind"], s["found"], F.array(form, known, context, vote(~glued, glued)).alias("votes"),
                         F.least(F.floor(F.length(found) / 4), F.lit(7)).cast("int").alias("size"))
 
-    return F.transform(spans, judge)
+    # Only texts with spans are cut into blocks.
+    return let(spans, lambda spans: let(F.when(F.size(spans) > 0, blocks_of(text)),
+                                        lambda blocks: F.transform(spans, lambda s: judge(blocks, s))))
 
 
 def reliabilities(votes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ HEX = "[0-9a-f]{24,}"
 MIN_ASSIGNED = 6
 KINDS = ["assign", "access", "hex", "random"]
 
-#: Tokens that the Markov models judge; they hold a letter and a digit.
+#: Tokens that the Markov models judge.
 TOKEN = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 SAMPLE_TEXTS = 2000
@@ -34,7 +34,8 @@ MIN_RATIO = 10.0
 def labelled_samples(docs: DataFrame, most_texts: int = SAMPLE_TEXTS) -> DataFrame:
     """``(token, random)``: words of up to ``most_texts`` documents, and as many texts' digests as random strings.
 
-    The texts' words are also joined to identifiers, as in ``some_words_17``.
+    The texts' words are also joined to identifiers, as in ``some_words_17``, ``SomeWords``, ``SOME_WORDS``
+    and ``/some/words``.  Long numbers and ruled lines such as ``-----`` or ``-=-=-`` are ordinary too.
     """
     chosen = docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts).distinct()
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -42,9 +43,13 @@ def labelled_samples(docs: DataFrame, most_texts: int = SAMPLE_TEXTS) -> DataFra
     number = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3000).cast("string")
     identifiers = F.array(*[F.concat_ws(sign, F.slice("words", k * 3 + 1, 3), number) for k, sign in enumerate("_-/=+")])
     digest = F.sha2(F.col("doc_id").cast("string"), 512)
+    long_number = F.concat(*[F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(f" {k}")).cast("binary")).cast("string") for k in range(3)])
+    lines = F.array(*[F.repeat(F.lit(a + b), 10) for a in "+/_=-" for b in "+/_=-"])
+    few = F.slice("words", 1, 12)
+    named = F.array(F.array_join(F.transform(few, F.initcap), ""), F.upper(F.array_join(few, "_")), F.concat(F.lit("/"), F.array_join(few, "/")))
     return texts.withColumn("words", words).select(
-        F.explode(F.concat("words", identifiers)).alias("token"), F.lit(False).alias("random")).unionByName(
-        texts.select(F.explode(F.array(F.base64(F.unhex(digest)), digest)).alias("token"), F.lit(True).alias("random")))
+        F.explode(F.concat("words", identifiers, named, F.array(long_number), lines)).alias("token"), F.lit(False).alias("random")).unionByName(
+        texts.select(F.explode(F.array(F.rtrim(F.base64(F.unhex(digest)), F.lit("=")), digest)).alias("token"), F.lit(True).alias("random")))
 
 
 def place(character: Column) -> Column:
@@ -84,8 +89,7 @@ def find_secrets(docs: DataFrame, ratio: list[float], min_ratio: float = MIN_RAT
     text = F.coalesce(F.col("text"), F.lit(""))
     assigned = F.filter(find_spans(text, ASSIGN, "assign"),
                         lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= MIN_ASSIGNED)
-    random = F.filter(find_spans(text, TOKEN, "random"), lambda s: s["found"].rlike("[0-9]") & s["found"].rlike("[A-Za-z]")
-                      & (likelihood_ratio(s["found"], ratio) >= min_ratio))
+    random = F.filter(find_spans(text, TOKEN, "random"), lambda s: likelihood_ratio(s["found"], ratio) >= min_ratio)
     return (docs.withColumn("base", F.concat(assigned, find_spans(text, ACCESS, "access"), find_spans(text, HEX, "hex")))
             .withColumn("spans", F.concat("base", clear_of(random, F.col("base")))))
 

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.samples import map_arrow
@@ -55,23 +55,47 @@ def tokens() -> Column:
     return F.array_distinct(F.concat(words("host", "host "), words("path", "path ")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> list[frozenset[str]]:
-    """Token sets that mean blocking, from rows with ``tokens`` and ``ruled``; none contains another.
+def telling_tokens(labelled: DataFrame, min_support: float) -> list[Row]:
+    """``(together, n, blocked)`` for the tokens of enough blocked addresses: how many addresses hold them, and how many blocked ones.
 
-    Their number is bounded by the support: few token sets occur in one address out of a hundred.
+    Tokens that occur in exactly the same addresses, like the words of one common path, share a
+    row, as the list ``together``.  The support bounds the rows: a hundredth allows at most a
+    hundred times the mean number of tokens.
     """
-    marked = F.when(F.col("ruled") == "block", F.concat("tokens", F.array(F.lit(BLOCKED)))).otherwise(F.col("tokens"))
-    items = labelled.select(marked.alias("items")).where(F.size("items") > 0)
-    if items.isEmpty():
-        return []
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
+    address = F.xxhash64("tokens", "ruled").cast("decimal(38,0)")
+    each = labelled.select(F.explode("tokens").alias("token"), (F.coalesce("ruled", F.lit("")) == "block").cast("long").alias("is_blocked"),
+                           address.alias("address"))
+    least = min_support * labelled.where(F.size("tokens") > 0).count()
+    return (each.groupBy("token").agg(F.count("*").alias("n"), F.sum("is_blocked").alias("blocked"), F.sum("address").alias("addresses"))
+            .where((F.col("blocked") > 0) & (F.col("blocked") >= least))
+            .groupBy("n", "blocked", "addresses").agg(F.array_sort(F.collect_list("token")).alias("together"))
+            .orderBy("together").collect())
+
+
+def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
+               min_confidence: float = MIN_CONFIDENCE) -> tuple[dict[str, str], list[frozenset[str]]]:
+    """``(name_of, rules)`` from rows with ``tokens`` and ``ruled``: name sets that mean blocking; none contains another.
+
+    ``name_of`` gives tokens that always occur together one name, so any of them fulfils a rule.
+    Frequent-pattern growth sees only names that enough blocked addresses hold and that
+    are no rule by themselves; no other name can be part of a smallest rule.
+    """
+    rows = telling_tokens(labelled, min_support)
+    name_of = {token: row["together"][0] for row in rows for token in row["together"]}
+    alone = {row["together"][0] for row in rows if row["blocked"] >= min_confidence * row["n"]}
+    kept = [frozenset([name]) for name in sorted(alone)]
+    mixed = sorted({row["together"][0] for row in rows} - alone)
+    if len(mixed) < 2:
+        return name_of, kept
+    names = F.array_intersect("tokens", F.lit(mixed))
+    marked = F.when(F.col("ruled") == "block", F.concat(names, F.array(F.lit(BLOCKED)))).otherwise(names)
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(
+        labelled.where(F.size("tokens") > 0).select(marked.alias("items")))
     found = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select("antecedent").collect()
-    sets = sorted({frozenset(r[0]) for r in found}, key=lambda s: (len(s), sorted(s)))
-    kept: list[frozenset[str]] = []
-    for s in sets:
+    for s in sorted({frozenset(r[0]) for r in found}, key=lambda s: (len(s), sorted(s))):
         if not any(k <= s for k in kept):
             kept.append(s)
-    return kept
+    return name_of, kept
 
 
 def judge_addresses(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, labels: DataFrame | None = None) -> DataFrame:
@@ -84,17 +108,18 @@ def judge_addresses(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES,
     judged = with_rule(with_address(pages.select("page_id", "url")), rules).withColumn("tokens", tokens())
     labelled = judged if labels is None else (
         with_address(labels.where("blocked is not null")).select(tokens().alias("tokens"), F.when(F.col("blocked"), "block").alias("ruled")))
-    mined = mine_rules(labelled)
+    name_of, mined = mine_rules(labelled)
     index = defaultdict(list)
     for number, rule in enumerate(mined):
-        for token in rule:
-            index[token].append(number)
+        for name in rule:
+            index[name].append(number)
     index = dict(index)
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         verdicts = []
         for ruled, words in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist()):
-            met = Counter(number for word in words if not ruled for number in index.get(word, ()))
+            names = set() if ruled else {name_of[word] for word in words if word in name_of}
+            met = Counter(number for name in names for number in index.get(name, ()))
             verdicts.append(ruled or ("block" if any(n == len(mined[k]) for k, n in met.items()) else "allow"))
         yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(verdicts, pa.string())],
                                          names=["page_id", "host", "path", "rule", "verdict"])
