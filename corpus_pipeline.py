@@ -14,7 +14,7 @@ from reelhouse.llm.near_duplicates import keep_one_of_each
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.personal_data import redact_personal_data
 from reelhouse.llm.quality import keep_good
-from reelhouse.llm.store import stored
+from reelhouse.intermediate import stored
 from reelhouse.tables import read_table
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.samples import map_arrow
-from reelhouse.llm.store import discard, leftovers_deleted, maybe_in, stored, surely_not_in
+from reelhouse.intermediate import discard, leftovers_deleted, maybe_in, stored, surely_not_in
 from reelhouse.llm.texts import LOWER_VALUES, find_words, hash_ranges, mix, slices, windows
 from reelhouse.operators.graph import connected_components
 from reelhouse.tables import read_table

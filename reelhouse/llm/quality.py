@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.samples import map_arrow, sample_ids
-from reelhouse.llm.store import stored
+from reelhouse.intermediate import stored
 from reelhouse.llm.texts import IS_SPACE, find_words, hash_ranges, slices, windows
 from reelhouse.tables import read_table
 

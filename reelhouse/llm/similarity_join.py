@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.near_duplicates import merge_labels, open_blocks, shingle_sets, whole_sets
 from reelhouse.llm.samples import map_arrow
-from reelhouse.llm.store import discard, maybe_in, stored
+from reelhouse.intermediate import discard, maybe_in, stored
 from reelhouse.llm.texts import FACTOR, mix, slices
 from reelhouse.tables import read_table
 
