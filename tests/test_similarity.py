@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -38,3 +39,14 @@ def test_best_match_all_pairs(spark, base_dir, k, hot_threshold):
         lst.sort()
         assert [r for r, _, _ in lst] == list(range(1, len(lst) + 1))
         assert [(b, round(s, 12)) for _, b, s in lst] == [(b, round(s, 12)) for b, s in expected[a]]
+
+
+@pytest.mark.parametrize("most_hot", [12, 2])
+def test_profiles_are_not_compared_in_pairs(spark, most_hot):
+    """Every set of up to four of nine popular features, four times; all are hot."""
+    sets = [c for size in range(1, 5) for c in combinations("abcdefghi", size)] * 4
+    rows = [(f"m{i:04}", f) for i, held in enumerate(sets) for f in held]
+    got = defaultdict(list)
+    for r in similar_movies(spark.createDataFrame(rows, "movie string, f string"), 5, 3, most_hot).orderBy("rank").collect():
+        got[r.movie_id].append((r.other_id, round(r.similarity, 12)))
+    assert got == {m: [(b, round(s, 12)) for b, s in best] for m, best in brute_force(rows).items()}
