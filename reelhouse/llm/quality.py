@@ -1,11 +1,11 @@
 """Quality rules: repetition rules, and a likelihood ratio of trusted text against the whole corpus.
 
 Every text is turned into hashed byte n-grams.  Two multinomials over the
-hash buckets are counted in one pass: one over all documents, one over a
-bounded sample of documents labelled as good.  A document's score is the mean
-over its n-grams of ``log(p_trusted / p_corpus)``, so long and short texts
-compare.  The threshold is read off the labelled sample once and then holds for
-every document.
+hash buckets are counted: one over all documents, one over all documents
+labelled as good.  A document's score is the mean over its n-grams of
+``log(p_trusted / p_corpus)``, so long and short texts compare.  The threshold
+is read off the scores of all labelled documents once and then holds for every
+document.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.samples import map_arrow, sample_ids
-from reelhouse.intermediate import stored
+from reelhouse.intermediate import maybe_in
+from reelhouse.llm.samples import map_arrow
 from reelhouse.llm.texts import IS_SPACE, find_words, hash_ranges, slices, windows
 from reelhouse.tables import read_table
 
 NGRAM = 4
 BUCKETS = 1 << 14
-SAMPLE_PER_LABEL = 5000
+SCORE_STEPS = 4096
 KEEP_WEIGHT = 20
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -57,32 +57,21 @@ def within(offsets: np.ndarray, n: int) -> np.ndarray:
     return ok
 
 
-def corpus_counts(docs: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """N-gram counts per bucket over all ``docs``, and over those whose ``doc_id`` is in the bounded ``trusted``."""
-    marked = docs.select("doc_id", "text").join(
-        F.broadcast(trusted.select("doc_id", F.lit(True).alias("good"))), "doc_id", "left")
-
+def ngram_counts(texts: DataFrame) -> np.ndarray:
+    """N-gram counts per bucket over the only column of ``texts``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), np.int64)
+        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            good = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
-            for first, end, data, offsets in slices(batch.column(0)):
+            for _, _, data, offsets in slices(batch.column(0)):
                 keys = buckets(data)
-                keep = within(offsets, len(keys))
-                total[0] += np.bincount(keys[keep], minlength=BUCKETS)
-                if good[first:end].any():
-                    keep &= np.repeat(good[first:end], np.diff(offsets))[:len(keys)]
-                    total[1] += np.bincount(keys[keep], minlength=BUCKETS)
-        seen = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[0][seen]), pa.array(total[1][seen])],
-                                         names=["bucket", "n", "n_good"])
-
-    rows = (marked.select("text", "good").mapInArrow(count, "bucket long, n long, n_good long")
-            .groupBy("bucket").agg(F.sum("n"), F.sum("n_good")).collect())  # BUCKETS rows at most
-    out = np.zeros((2, BUCKETS))
-    for bucket, n, n_good in rows:
-        out[:, bucket] = n, n_good
-    return out[0], out[1]
+                total += np.bincount(keys[within(offsets, len(keys))], minlength=BUCKETS)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
+
+    out = np.zeros(BUCKETS)
+    for bucket, n in texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():  # BUCKETS rows at most
+        out[bucket] = n
+    return out
 
 
 def log_ratio(corpus: np.ndarray, trusted: np.ndarray, prior: float = 50.0) -> np.ndarray:
@@ -160,37 +149,38 @@ def score_documents(docs: DataFrame, ratio: np.ndarray, threshold: float) -> Dat
                      f"doc_id {kind}, {STATISTICS}, base_failed boolean, score double, kept boolean")
 
 
-def best_threshold(score: np.ndarray, good: np.ndarray) -> float:
-    """The score that best separates good from bad samples; losing a share of good ones weighs ``KEEP_WEIGHT`` times.
+def best_threshold(low: np.ndarray, high: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The score that best separates good from bad documents; losing a share of good ones weighs ``KEEP_WEIGHT`` times.
 
-    It lies halfway between two samples.  Without samples of both kinds everything passes.
+    The documents come in ascending steps of scores, each with its lowest and highest score and its numbers of good and bad
+    ones.  The threshold lies halfway between two steps.  Without documents of both kinds everything passes.
     """
-    if good.all() or not good.any():
+    if not good.sum() or not bad.sum():
         return -np.inf
-    order = np.argsort(score, kind="stable")
-    s, g = score[order], good[order]
-    lost = np.concatenate([[0], np.cumsum(g)]) / g.sum()
-    caught = np.concatenate([[0], np.cumsum(~g)]) / (~g).sum()
-    ends = np.concatenate([[True], s[1:] > s[:-1], [True]])
-    cut = int(np.argmax(np.where(ends, caught - KEEP_WEIGHT * lost, -np.inf)))
-    return -np.inf if cut == 0 else float(s[cut - 1] + s[min(cut, len(s) - 1)]) / 2
+    lost = np.concatenate([[0], np.cumsum(good)]) / good.sum()
+    caught = np.concatenate([[0], np.cumsum(bad)]) / bad.sum()
+    cut = int(np.argmax(caught - KEEP_WEIGHT * lost))
+    return -np.inf if cut == 0 else float(high[cut - 1] + (low[cut] if cut < len(low) else high[-1])) / 2
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> tuple[np.ndarray, float]:
+def train_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """The log ratio of every bucket, and the threshold.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); at most ``per_label`` rows of
-    each kind are used.  The corpus counts cover all documents.  Without labels every score passes.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  All documents and all labels count.  Only texts of documents
+    labelled as good are shuffled.  Without labels every score passes.
     """
-    sample = stored(sample_ids(labels, "quality", per_label), "quality-sample")
-    corpus, trusted = corpus_counts(docs, sample.where("quality = 1"))
-    ratio = log_ratio(corpus, trusted) if trusted.any() else np.zeros(BUCKETS)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("quality").alias("doc_id"))
-    known = score_documents(labelled, ratio, -np.inf).where("not base_failed").groupBy("doc_id", "score").count().collect()
-    if not known:
+    known = (labels.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "quality").dropna()
+             .groupBy("doc_id").agg(F.min("quality").alias("quality")))
+    good = known.where("quality = 1")
+    trusted = ngram_counts(maybe_in(docs.select("doc_id", "text"), good, ["doc_id"]).join(good, "doc_id").select("text"))
+    ratio = log_ratio(ngram_counts(docs.select("text")), trusted) if trusted.any() else np.zeros(BUCKETS)
+    scored = score_documents(maybe_in(docs.select("doc_id", "text"), known, ["doc_id"]), ratio, -np.inf).where("not base_failed")
+    # Scores are means of bounded logarithms, so they fall into a bounded number of steps.
+    steps = (scored.select("doc_id", "score").join(known, "doc_id").groupBy(F.floor(F.col("score") * SCORE_STEPS).alias("step"))
+             .agg(F.min("score"), F.max("score"), F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") != 1)).collect())
+    if not steps:
         return ratio, -np.inf
-    return ratio, best_threshold(np.repeat([r[1] for r in known], [r[2] for r in known]),
-                                 np.repeat([r[0] == 1 for r in known], [r[2] for r in known]))
+    return ratio, best_threshold(*np.array([r[1:] for r in sorted(steps)], float).T)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
