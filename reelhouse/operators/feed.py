@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import trim_space
+from reelhouse.intermediate import maybe_in, surely_not_in
+from reelhouse.scratch import cut_lineage
 from reelhouse.tables import RAW_COLUMNS
 
 VALID_OPS = ("upsert", "delete")
@@ -66,6 +68,13 @@ def latest_versions(versions: DataFrame) -> DataFrame:
                          *[F.col(f"v.{c}").alias(c) for c in VERSION_COLUMNS], F.col("v.op").alias("op"))
 
 
+def settled_versions(versions: DataFrame) -> DataFrame:
+    """``latest_versions`` for tables where most keys have one version: only rows of the other keys are shuffled."""
+    repeated = cut_lineage(versions.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id"))
+    several = latest_versions(maybe_in(versions, repeated, ["id"]))
+    return surely_not_in(versions, repeated, ["id"]).select(several.columns).unionByName(several)
+
+
 def current_rows(latest: DataFrame) -> DataFrame:
     """Drop tombstones: one row per live key with its 24 columns and version."""
     return latest.where(F.col("op") != "delete").select(*RAW_COLUMNS, *VERSION_COLUMNS)

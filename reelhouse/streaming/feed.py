@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.functions import epoch_micros, utc_day, utc_hour
-from reelhouse.operators.feed import current_rows, export_versions, latest_versions, message_versions, valid_messages
+from reelhouse.operators.feed import current_rows, export_versions, latest_versions, message_versions, settled_versions, valid_messages
 from reelhouse.operators.sequence import prior_max
-from reelhouse.plans.feed import WAREHOUSE_ORDER, rebuild_keys, repeated_export_keys, write_rebuilt
+from reelhouse.plans.feed import WAREHOUSE_ORDER, write_rebuilt
 from reelhouse.plans.feed_files import stored_versions
-from reelhouse.plans.warehouse import build_warehouse
+from reelhouse.sources.layers import merge_layers, read_layers, write_layer
 from reelhouse.sources.store import read_warehouse, row_counts
 from reelhouse.streaming.commits import CommitLog
 
@@ -114,46 +114,45 @@ def run_refresh_warehouse(spark: SparkSession, export: DataFrame, landing: str,
                           schema: T.StructType, max_files: int = 10, compact_every: int = 10) -> DataFrame:
     """Keep the seven warehouse tables current from the feed stream.
 
-    The first commit holds the warehouse built from ``export`` and the export's
-    versions.  Each batch merges its messages into the versions, rebuilds the
-    rows of the keys it touched (and, once, the keys whose repeated export rows
-    the merge collapses), and commits the new tables.  Returns the row counts
-    of the last committed tables.
+    The first layer holds the tables built from ``export``, one row for each key.  Each batch commits a layer with the rows of
+    the movies that it names, so it writes in proportion to its own size; every ``compact_every`` batches the layers are merged.
+    ``streamed_warehouse`` reads the tables after any batch.  Once the stream is drained they are published as plain tables, in
+    a folder that ``root``'s log names.  Returns their row counts.
     """
-    log = CommitLog(spark, root)
-    ts_type = schema["updated_at"].dataType.simpleString()
+    log, published = CommitLog(spark, f"{root}/batches"), CommitLog(spark, root)
     if log.latest() is None:
-        base = log.new_folder("base", -1)
-        latest_versions(export_versions(export, ts_type)).write.parquet(base)
-        tables = log.new_folder("warehouse", -1)
-        build_warehouse(export, tables).collect()
-        log.commit(-1, base=base, deltas=[], warehouse=tables, collapsed=False)
+        first = log.new_folder("layers", -1)
+        write_layer(settled_versions(export_versions(export, schema["updated_at"].dataType.simpleString())), first)
+        log.commit(-1, layers=[(-1, first)])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
-        last = log.latest()
-        delta = log.new_folder("deltas", batch_id)
-        _batch_versions(batch).write.parquet(delta)
-        deltas, base = last["deltas"] + [delta], last["base"]
-        if len(deltas) >= compact_every:
-            base = log.new_folder("base", batch_id)
-            stored_versions(spark, last["base"], deltas, ts_type).write.parquet(base)
-            deltas = []
-        merged = stored_versions(spark, base, deltas, ts_type)
-        touched = valid_messages(batch).select("id")
-        if not last["collapsed"]:
-            touched = touched.union(repeated_export_keys(export))
-        new = rebuild_keys(current_rows(merged), touched.distinct(), read_warehouse(spark, last["warehouse"]))
-        tables = log.new_folder("warehouse", batch_id)
-        write_rebuilt(new, tables)
-        log.commit(batch_id, base=base, deltas=deltas, warehouse=tables, collapsed=True)
-
-    _drain(feed_stream(spark, landing, schema, max_files), f"{root}/_checkpoint", apply)
-    stored = read_warehouse(spark, log.latest()["warehouse"])
+        folder = log.new_folder("layers", batch_id)
+        write_layer(settled_versions(_batch_versions(batch)), folder)
+        layers = [*log.latest()["layers"], (batch_id, folder)]
+        if len(layers) > compact_every:
+            merged = log.new_folder("layers", batch_id)
+            merge_layers(spark, layers, merged)
+            layers = [(batch_id, merged)]
+        log.commit(batch_id, layers=layers)
+
+    _drain(feed_stream(spark, landing, schema, max_files), f"{root}/batches/_checkpoint", apply)
+    last, before = log.latest(), published.latest() or {"batch_id": -1}
+    if before.get("layers") != last["layers"]:
+        number = before["batch_id"] + 1
+        tables = published.new_folder("warehouse", number)
+        write_rebuilt(streamed_warehouse(spark, root), tables)
+        published.commit(number, warehouse=tables, layers=last["layers"])
+    stored = read_warehouse(spark, published.latest()["warehouse"])
     return row_counts({t: stored[t] for t in WAREHOUSE_ORDER})
 
 
+def streamed_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The seven tables that ``run_refresh_warehouse`` keeps under ``root``, as of its last committed batch."""
+    return read_layers(spark, CommitLog(spark, f"{root}/batches").latest()["layers"])
+
+
 def run_hourly_change_counts(spark: SparkSession, landing: str, root: str, schema: T.StructType,
                              max_files: int = 10, lateness_hours: int = 6) -> tuple[DataFrame, DataFrame]:
     """Hourly counts of valid changes by change time, dropping messages that arrive too late.

@@ -14,7 +14,7 @@ from reelhouse.operators.graph import connected_components
 from reelhouse.operators.normalize import build_all
 from reelhouse.sources.store import read_warehouse, table_exists
 from reelhouse.streaming.commits import CommitLog
-from reelhouse.streaming.feed import run_dedup_feed, run_edit_bursts, run_feed_upsert, run_refresh_warehouse
+from reelhouse.streaming.feed import run_dedup_feed, run_edit_bursts, run_feed_upsert, run_refresh_warehouse, streamed_warehouse
 from reelhouse.tables import RAW_COLUMNS, read_raw_export, read_table
 
 
@@ -84,6 +84,19 @@ def test_streamed_warehouse_equals_a_full_build_after_a_stop(spark, data_root, t
     assert {r.table_name: r.n_rows for r in counts.collect()} == {t: len(rows) for t, rows in want.items()}
 
 
+def test_a_batch_writes_only_the_movies_it_names(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    export, feed = read_raw_export(spark, base), read_table(spark, base, "movie_feed")
+    feed.where("op = 'upsert' and id rlike '^[0-9]+$'").orderBy("feed_offset").limit(3).coalesce(1).write.parquet(str(tmp_path / "in"))
+    named = {r[0] for r in spark.read.parquet(str(tmp_path / "in")).select("id").collect()}
+    run_refresh_warehouse(spark, export, str(tmp_path / "in"), str(tmp_path / "out"), feed.schema)
+    _, folder = CommitLog(spark, str(tmp_path / "out/batches")).latest()["layers"][-1]
+    assert sorted(r[0] for r in spark.read.parquet(f"{folder}/movies").select("tmdb_id").collect()) == sorted(named)
+    want = build_all(merge_into_source(export, valid_messages(spark.read.parquet(str(tmp_path / "in")))).select(*RAW_COLUMNS))
+    assert {t: as_bag(df.collect()) for t, df in streamed_warehouse(spark, str(tmp_path / "out")).items()} == {
+        t: as_bag(df.collect()) for t, df in want.items()}
+
+
 def test_unfinished_components_raise(spark):
     chain = spark.createDataFrame([(k + d, f"m{k}") for k in range(30) for d in (0, 1)], "node long, movie string")
     with pytest.raises(RuntimeError):
