@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import lenient_int
-from reelhouse.operators.feed import current_rows, export_versions, latest_versions, merge_into_source, valid_messages
+from reelhouse.intermediate import maybe_in
+from reelhouse.operators.feed import current_rows, export_versions, message_versions, settled_versions, valid_messages
 from reelhouse.operators.normalize import BRIDGES, BridgeSpec, build_bridge, build_movies
 from reelhouse.plans.feed import read_feed, repeated_export_keys
 from reelhouse.scratch import cut_lineage, fresh_location
-from reelhouse.sources.shares import SharedTables
+from reelhouse.sources.shares import SHARE, SLICE, SharedTables
 from reelhouse.sources.store import row_counts
 from reelhouse.tables import RAW_COLUMNS, WAREHOUSE_TABLES, read_raw_export
 
@@ -38,29 +39,56 @@ def build_shared_warehouse(export: DataFrame, root: str, shares: int = 256) -> S
     tables = SharedTables(export.sparkSession, root, shares)
     if tables.state["tables"]:
         raise RuntimeError(f"tables already exist at {root}")
-    source = current_rows(latest_versions(export_versions(export)))
-    tables.write({"source": (source, F.col("id"), None), "movies": (build_movies(export), F.col("tmdb_id"), None)}
-                 | {s.bridge_table: (build_bridge(export, s), F.col("movie_tmdb_id"), None) for s in BRIDGES})
-    tables.write({s.dimension_table: (_pair_counts(tables.read(s.bridge_table), s), F.col(s.code_column), None) for s in BRIDGES})
+    source = tables.stage("source", current_rows(settled_versions(export_versions(export))), "id")
+    # The tables also have the export's other rows of an id, until the first refresh.
+    place = F.row_number().over(Window.partitionBy("id").orderBy(*[F.desc_nulls_last(c) for c in RAW_COLUMNS]))
+    more = maybe_in(export, cut_lineage(repeated_export_keys(export)), ["id"]).where("id is not null").withColumn("place", place).where("place > 1")
+    rows = source.select(*RAW_COLUMNS, SHARE).unionByName(tables.deal(more.select(*RAW_COLUMNS), "id").drop(SLICE))
+    tables.write({"source": (source, "id", None), "movies": (build_movies(rows), "tmdb_id", None)}
+                 | {s.bridge_table: (_bridge(rows, s), "movie_tmdb_id", None) for s in BRIDGES})
+    tables.write({s.dimension_table: (_pair_counts(tables.read(s.bridge_table), s), s.code_column, None) for s in BRIDGES})
     return tables
 
 
+def _bridge(rows: DataFrame, spec: BridgeSpec) -> DataFrame:
+    """A bridge from rows in shares; but for integer keys its rows lie in the same shares."""
+    return build_bridge(rows, spec, [] if spec.integer_keys else [SHARE])
+
+
 def read_shared_warehouse(tables: SharedTables) -> dict[str, DataFrame]:
     """The seven tables with the columns of the plain warehouse."""
     out = {t: tables.read(t) for t in WAREHOUSE_TABLES}
     return out | {s.dimension_table: out[s.dimension_table].drop("n") for s in BRIDGES}
 
 
-def affected_rows(export: DataFrame, valid: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(ids, numbers, source)``: what a refresh of ``touched`` ids rebuilds, and the current raw rows of these ids.
+def affected_keys(export: DataFrame, valid: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(ids, numbers)``: what a refresh of ``touched`` ids rebuilds.
 
     Genre rows have the integer reading of an id as their key, so all ids with the same reading are rebuilt together.
     """
     numbers = cut_lineage(touched.select(lenient_int("id").alias("number")).where("number is not null").distinct())
     same = export.select("id").union(valid.select("id")).join(numbers, lenient_int("id") == F.col("number"), "left_semi")
-    ids = cut_lineage(touched.select("id").union(same).where("id is not null").distinct())
-    source = merge_into_source(export.join(ids, "id", "left_semi"), valid.join(ids, "id", "left_semi"))
-    return ids, numbers, cut_lineage(source)
+    return cut_lineage(touched.select("id").union(same).where("id is not null").distinct()), numbers
+
+
+def _rebuilt_source(tables: SharedTables, export: DataFrame, valid: DataFrame, ids: DataFrame, shares: list[int]) -> DataFrame:
+    """The new source rows of some shares: of ``ids`` the latest version, of all others the stored row.
+
+    Stored rows and versions meet in the one shuffle that also deals them into shares.  Filters by ``maybe_in`` let some versions
+    of other ids pass; these don't count, since only ``ids`` have a row that marks them.
+    """
+    # Any message beats an export row, so only ids without one need theirs.
+    bare = cut_lineage(ids.join(valid.select("id"), "id", "left_anti"))
+    stored = tables.read("source", shares)
+    versions = message_versions(maybe_in(valid, ids, ["id"])).unionByName(
+        export_versions(maybe_in(export, bare, ["id"]), stored.schema["version_at"].dataType.simpleString()))
+    order = F.struct(F.col("version_at").isNotNull().alias("message"), "version_at", "version_offset", *RAW_COLUMNS, "op")
+    rows = (stored.select("id", F.struct(*stored.columns).alias("old"))
+            .unionByName(versions.where(tables.share(F.col("id")).isin(shares)).select("id", order.alias("new")), allowMissingColumns=True)
+            .unionByName(ids.select("id", F.lit(True).alias("named")), allowMissingColumns=True))
+    each = tables.deal(rows, "id").groupBy(SHARE, SLICE, "id").agg(F.max("old").alias("old"), F.max("new").alias("new"), F.max("named").alias("named"))
+    new = F.when(F.col("new.op") != "delete", F.struct(*[F.col(f"new.{c}").alias(c) for c in stored.columns]))
+    return each.select(SHARE, F.when(F.col("named"), new).otherwise(F.col("old")).alias("row")).where("row is not null").select("row.*", SHARE)
 
 
 def counted(tables: SharedTables, feed: DataFrame) -> DataFrame:
@@ -106,22 +134,28 @@ def _rebuild(tables: SharedTables, export: DataFrame, feed: DataFrame, changed:
     touched = valid_messages(changed).select("id")
     if not tables.state["notes"].get("settled"):
         touched = touched.union(repeated_export_keys(export))
-    ids, numbers, source = affected_rows(export, valid, touched)
+    ids, numbers = affected_keys(export, valid, touched)
     by_text, by_number = tables.shares_of(ids), tables.shares_of(numbers)
-    stay = tables.read("movies", by_text).join(ids, F.col("tmdb_id") == F.col("id"), "left_anti")
-    others = tables.read("source", by_text).join(ids, "id", "left_anti").select(source.columns)
-    raw = source.select(*RAW_COLUMNS)
-    changes = {"source": (others.unionByName(source), F.col("id"), by_text),
-               "movies": (stay.unionByName(build_movies(raw)), F.col("tmdb_id"), by_text)}
+    if not by_text:
+        tables.write({}, settled=True, **notes)
+        return
+    source = tables.stage("source", _rebuilt_source(tables, export, valid, ids, by_text), "id")
+    rows = source.select(*RAW_COLUMNS, SHARE)
+    changes = {"source": (source, "id", by_text), "movies": (build_movies(rows), "tmdb_id", by_text)}
     for spec in BRIDGES:
-        keys, shares = (numbers.toDF("key"), by_number) if spec.integer_keys else (ids.toDF("key"), by_text)
-        old, new = tables.read(spec.bridge_table, shares), build_bridge(raw, spec)
-        known = F.col("movie_tmdb_id") == F.col("key")
-        steps = cut_lineage(_merged_counts(_pair_counts(old.join(keys, known, "left_semi"), spec, -1), _pair_counts(new, spec), spec).where("n != 0"))
+        shares, new = by_number if spec.integer_keys else by_text, _bridge(rows, spec)
+        if not shares:
+            continue
+        old = tables.read(spec.bridge_table, shares)
+        if spec.integer_keys:
+            known = F.col("movie_tmdb_id") == F.col("number")
+            new = old.join(numbers, known, "left_anti").unionByName(new.join(numbers, known, "left_semi"))
+        new = tables.stage(spec.bridge_table, new, "movie_tmdb_id")
+        steps = cut_lineage(_merged_counts(_pair_counts(old, spec, -1), _pair_counts(new, spec), spec).where("n != 0"))
         codes = tables.shares_of(steps.select(spec.code_column))
-        pairs = _merged_counts(tables.read(spec.dimension_table, codes), steps, spec).where("n > 0")
-        changes[spec.bridge_table] = (old.join(keys, known, "left_anti").unionByName(new), F.col("movie_tmdb_id"), shares)
-        changes[spec.dimension_table] = (pairs, F.col(spec.code_column), codes)
+        pairs = _merged_counts(tables.read(spec.dimension_table, codes), steps, spec).where("n > 0") if codes else steps
+        changes[spec.bridge_table] = (new, "movie_tmdb_id", shares)
+        changes[spec.dimension_table] = (pairs, spec.code_column, codes)
     tables.write(changes, settled=True, **notes)
 
 

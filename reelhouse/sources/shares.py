@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from reelhouse.streaming.commits import CommitLog
 
 SHARE = "__share"
+#: Part of a share; rows are dealt by both, so that no task has to sort a whole share.
+SLICE = "__slice"
+SLICES = 8
 
 
 class SharedTables:
@@ -24,6 +27,7 @@ class SharedTables:
     def __init__(self, spark: SparkSession, root: str, shares: int = 256):
         self.spark, self.log = spark, CommitLog(spark, root)
         self.state = self.log.latest() or {"shares": shares, "number": -1, "tables": {}, "notes": {}}
+        self.staged: dict[str, str] = {}
 
     def share(self, key: Column) -> Column:
         """The share of a key."""
@@ -42,22 +46,41 @@ class SharedTables:
             parts.append(part.where(F.col(SHARE).isin(sorted(wanted & set(held)))).drop(SHARE))
         return reduce(DataFrame.unionByName, parts)
 
-    def write(self, changes: Mapping[str, tuple[DataFrame, Column, Iterable[int] | None]], **notes: object) -> None:
+    def deal(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` with their ``SHARE`` and ``SLICE``, shuffled by both; grouping by these and the key needs no other shuffle."""
+        return rows.withColumn(SHARE, self.share(F.col(key))).withColumn(SLICE, F.pmod(F.hash(key), F.lit(SLICES))).repartition(SHARE, SLICE)
+
+    def stage(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Write new rows of a table that ``write`` shows later, and return them as stored, with their ``SHARE``.
+
+        Rows that have a ``SHARE`` are written where they are: what is built row by row from a stored table needs no shuffle.
+        """
+        rows = (rows if SHARE in rows.columns else self.deal(rows, key)).drop(SLICE)
+        folder = self.log.new_folder(table, self.state["number"] + 1)
+        rows.write.partitionBy(SHARE).parquet(folder)
+        self.staged[table] = folder
+        return self.spark.read.schema(f"{_schema(rows)}, {SHARE} INT").parquet(folder)
+
+    def write(self, changes: Mapping[str, tuple[DataFrame, str, Iterable[int] | None]], **notes: object) -> None:
         """Replace shares of several tables at once.
 
-        ``changes`` has for each table the new rows, their key and the shares that they replace; None stands for all.
-        ``notes`` are kept with the tables.
+        ``changes`` has for each table the new rows (staged, or to be written), their key's column and the shares that they
+        replace; None stands for all.  ``notes`` are kept with the tables.
         """
         number, tables = self.state["number"] + 1, dict(self.state["tables"])
         for table, (rows, key, shares) in changes.items():
             shares = list(range(self.state["shares"]) if shares is None else shares)
             if not shares:
                 continue
-            folder = self.log.new_folder(table, number)
-            rows.withColumn(SHARE, self.share(key)).repartition(SHARE).write.partitionBy(SHARE).parquet(folder)
+            if table not in self.staged:
+                rows = self.stage(table, rows, key)
+            folder = self.staged[table]
             before = [[f, sorted(set(held) - set(shares))] for f, held in tables.get(table, {"parts": []})["parts"]]
-            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-            tables[table] = {"schema": schema, "parts": [[f, held] for f, held in before if held] + [[folder, shares]]}
+            tables[table] = {"schema": _schema(rows), "parts": [[f, held] for f, held in before if held] + [[folder, shares]]}
         state = {"shares": self.state["shares"], "number": number, "tables": tables, "notes": self.state["notes"] | notes}
         self.log.commit(number, **state)
-        self.state = state
+        self.state, self.staged = state, {}
+
+
+def _schema(rows: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != SHARE)

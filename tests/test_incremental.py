@@ -18,7 +18,7 @@ from reelhouse.plans.incremental import (
     withdraw_feed_files,
 )
 from reelhouse.scratch import fresh_location
-from reelhouse.sources.shares import SharedTables
+from reelhouse.sources.shares import SHARE, SharedTables
 from reelhouse.tables import RAW_COLUMNS, read_raw_export, read_table
 
 
@@ -79,3 +79,15 @@ def test_withdrawn_files_leave_no_trace_until_they_are_restored(spark, base_dir)
     assert contents(tables) == rebuilt(export, rest)
     restore_feed_files(tables, export, feed, names)
     assert as_bag(tables.read("source").collect()) == source(feed)
+
+
+def test_tables_built_from_stored_rows_need_no_shuffle(spark):
+    tables = SharedTables(spark, fresh_location(spark, "shares"), shares=4)
+    rows = tables.stage("numbers", spark.range(100).selectExpr("string(id) id", "id n"), "id")
+    built = rows.select("id", SHARE)
+    assert "Exchange" not in built._jdf.queryExecution().toString()
+    tables.write({"numbers": (rows, "id", None), "ids": (built, "id", None)})
+    for share in range(4):
+        held = sorted(r[0] for r in tables.read("ids", [share]).collect())
+        assert held == sorted(r.id for r in tables.read("numbers", [share]).collect())
+        assert held and tables.shares_of(tables.read("ids", [share])) == [share]
