@@ -57,7 +57,7 @@ class SharedTables:
         """
         rows = (rows if SHARE in rows.columns else self.deal(rows, key)).drop(SLICE)
         folder = self.log.new_folder(table, self.state["number"] + 1)
-        rows.write.partitionBy(SHARE).parquet(folder)
+        rows.write.partitionBy(SHARE).option("compression", "zstd").parquet(folder)
         self.staged[table] = folder
         return self.spark.read.schema(f"{_schema(rows)}, {SHARE} INT").parquet(folder)
 

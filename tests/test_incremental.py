@@ -91,3 +91,4 @@ def test_tables_built_from_stored_rows_need_no_shuffle(spark):
         held = sorted(r[0] for r in tables.read("ids", [share]).collect())
         assert held == sorted(r.id for r in tables.read("numbers", [share]).collect())
         assert held and tables.shares_of(tables.read("ids", [share])) == [share]
+    assert all(".zstd." in f for f in tables.read("ids").inputFiles())
