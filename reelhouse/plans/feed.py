@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse import intermediate
 from reelhouse.functions import epoch_micros, is_digit_key, lenient_int, utc_day
+from reelhouse.intermediate import maybe_in
 from reelhouse.operators.feed import latest_messages, merge_into_source, messages, normalized_op, valid_messages
 from reelhouse.operators.normalize import BRIDGES, build_bridge, build_dimension, build_movies
 from reelhouse.operators.sequence import next_value, prior_max
-from reelhouse.scratch import fresh_location
+from reelhouse.scratch import cut_lineage, fresh_location
 from reelhouse.sources.store import read_warehouse, row_counts, write_table, write_tables
 from reelhouse.tables import FEED_COLUMNS, MOVIE_FEED, RAW_COLUMNS, read_raw_export, read_table
 
@@ -104,8 +106,22 @@ def refreshed_tables(export: DataFrame, valid: DataFrame, stored: dict[str, Data
     keyed by the integer reading of the key, so every key sharing an affected
     integer is rebuilt there.
     """
-    merged = merge_into_source(export, valid).select(*RAW_COLUMNS)
-    return rebuild_keys(merged, valid.select("id").union(repeated_export_keys(export)).distinct(), stored)
+    ids, numbers = affected_keys(export, valid, valid.select("id").union(repeated_export_keys(export)))
+    # Any message beats an export row, so only ids without one need theirs.
+    bare = cut_lineage(ids.join(valid.select("id"), "id", "left_anti"))
+    rows = maybe_in(export, bare, ["id"]).join(bare, "id", "left_semi")
+    source = intermediate.stored(merge_into_source(rows, valid).select(*RAW_COLUMNS), "refreshed-source")
+    return replace_keys(source, ids, numbers, stored)
+
+
+def affected_keys(export: DataFrame, valid: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(ids, numbers)``: what a refresh of ``touched`` ids rebuilds.
+
+    Genre rows have the integer reading of an id as their key, so all ids with the same reading are rebuilt together.
+    """
+    numbers = cut_lineage(touched.select(lenient_int("id").alias("number")).where("number is not null").distinct())
+    same = export.select("id").union(valid.select("id")).join(numbers, lenient_int("id") == F.col("number"), "left_semi")
+    return cut_lineage(touched.select("id").union(same).where("id is not null").distinct()), numbers
 
 
 def repeated_export_keys(export: DataFrame) -> DataFrame:
@@ -114,27 +130,16 @@ def repeated_export_keys(export: DataFrame) -> DataFrame:
             .where(F.col("n") > 1).select("id"))
 
 
-def rebuild_keys(source: DataFrame, touched: DataFrame, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace the stored rows of the ``touched`` keys by a build from ``source``.
+def replace_keys(source: DataFrame, ids: DataFrame, numbers: DataFrame, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace the stored rows of some keys by a build from ``source``, which holds the current raw rows of these keys.
 
-    ``source`` holds the current raw rows (one per live key); ``touched`` holds
-    the keys whose rows may have changed.  Other stored rows are kept as they are.
+    ``ids`` has the keys and ``numbers`` their integer readings.  Other stored rows are kept as they are.
     """
-    merged = source.select(*RAW_COLUMNS)
-    touched_ints = touched.select(lenient_int("id").alias("k")).where(F.col("k").isNotNull()).distinct()
-    changed_raw = merged.join(touched, "id", "left_semi")
-    out = {"movies": stored["movies"].join(touched, F.col("tmdb_id") == touched["id"], "left_anti")
-           .unionByName(build_movies(changed_raw))}
+    out = {"movies": stored["movies"].join(ids, F.col("tmdb_id") == F.col("id"), "left_anti").unionByName(build_movies(source))}
     for spec in BRIDGES:
-        old = stored[spec.bridge_table]
-        if spec.integer_keys:
-            keep = old.join(touched_ints, F.col("movie_tmdb_id") == touched_ints["k"], "left_anti")
-            rebuilt = build_bridge(merged.join(touched_ints, lenient_int(merged["id"]) == touched_ints["k"],
-                                               "left_semi"), spec)
-        else:
-            keep = old.join(touched, F.col("movie_tmdb_id") == touched["id"], "left_anti")
-            rebuilt = build_bridge(changed_raw, spec)
-        out[spec.bridge_table] = keep.unionByName(rebuilt)
+        keys = (numbers if spec.integer_keys else ids).toDF("key")
+        keep = stored[spec.bridge_table].join(keys, F.col("movie_tmdb_id") == F.col("key"), "left_anti")
+        out[spec.bridge_table] = keep.unionByName(build_bridge(source, spec))
         out[spec.dimension_table] = build_dimension(out[spec.bridge_table], spec)
     return out
 
@@ -148,7 +153,7 @@ def incremental_refresh_warehouse(export: DataFrame, feed: DataFrame, target: st
     same rows, so it changes nothing.
     """
     spark = export.sparkSession
-    valid = valid_messages(messages(feed))
+    valid = valid_messages(feed)
     new = refreshed_tables(export, valid, read_warehouse(spark, target))
     staged = write_rebuilt(new, fresh_location(spark, "warehouse-staging"))
     stored = write_tables([(df, target, name, "overwrite") for name, df in staged.items()])

@@ -12,11 +12,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions import lenient_int
 from reelhouse.intermediate import maybe_in
 from reelhouse.operators.feed import current_rows, export_versions, message_versions, settled_versions, valid_messages
 from reelhouse.operators.normalize import BRIDGES, BridgeSpec, build_bridge, build_movies
-from reelhouse.plans.feed import read_feed, repeated_export_keys
+from reelhouse.plans.feed import affected_keys, read_feed, repeated_export_keys
 from reelhouse.scratch import cut_lineage, fresh_location
 from reelhouse.sources.shares import SHARE, SLICE, SharedTables
 from reelhouse.sources.store import row_counts
@@ -61,16 +60,6 @@ def read_shared_warehouse(tables: SharedTables) -> dict[str, DataFrame]:
     return out | {s.dimension_table: out[s.dimension_table].drop("n") for s in BRIDGES}
 
 
-def affected_keys(export: DataFrame, valid: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(ids, numbers)``: what a refresh of ``touched`` ids rebuilds.
-
-    Genre rows have the integer reading of an id as their key, so all ids with the same reading are rebuilt together.
-    """
-    numbers = cut_lineage(touched.select(lenient_int("id").alias("number")).where("number is not null").distinct())
-    same = export.select("id").union(valid.select("id")).join(numbers, lenient_int("id") == F.col("number"), "left_semi")
-    return cut_lineage(touched.select("id").union(same).where("id is not null").distinct()), numbers
-
-
 def _rebuilt_source(tables: SharedTables, export: DataFrame, valid: DataFrame, ids: DataFrame, shares: list[int]) -> DataFrame:
     """The new source rows of some shares: of ``ids`` the latest version, of all others the stored row.
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.feed import messages, valid_messages
+from reelhouse.operators.feed import valid_messages
 from reelhouse.plans.feed import read_feed, refreshed_tables, write_rebuilt
 from reelhouse.plans.warehouse import build_warehouse
 from reelhouse.scratch import fresh_location
@@ -39,7 +39,7 @@ def audit_refresh(export: DataFrame, feed: DataFrame, warehouse: str, root: str)
     The warehouse itself stays as it is, so the differences can be read before the refresh is.
     """
     stored = read_warehouse(export.sparkSession, warehouse)
-    staged = write_rebuilt(refreshed_tables(export, valid_messages(messages(feed)), stored), f"{root}/staged")
+    staged = write_rebuilt(refreshed_tables(export, valid_messages(feed), stored), f"{root}/staged")
     return write_table(warehouse_diff(stored, staged), root, "warehouse_diff")
 
 

@@ -11,7 +11,7 @@ from reelhouse.functions import whole_int
 from reelhouse.operators.feed import merge_into_source, valid_messages
 from reelhouse.operators.normalize import BRIDGES, build_all
 from reelhouse.plans.documents import LISTS, movie_documents, movie_documents_job
-from reelhouse.plans.feed import incremental_refresh_warehouse
+from reelhouse.plans.feed import incremental_refresh_warehouse, refreshed_tables
 from reelhouse.plans.field_changes import FIELDS, movie_field_changes_job
 from reelhouse.plans.refresh_audit import audit_refresh, warehouse_diff
 from reelhouse.plans.warehouse import build_warehouse
@@ -38,6 +38,15 @@ def test_differences_lead_from_one_state_to_the_other(spark, base_dir):
     assert len(changes) == sum(map(len, sides.values()))
 
 
+def test_a_refresh_merges_its_source_once(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    export, target = read_raw_export(spark, base), fresh_location(spark, "warehouse")
+    build_warehouse(export, target).collect()
+    new = refreshed_tables(export, valid_messages(read_table(spark, base, "movie_feed")), read_warehouse(spark, target))
+    for table in ("movies", *(s.bridge_table for s in BRIDGES)):
+        assert "Aggregate" not in new[table]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_swapping_the_sides_swaps_the_changes(spark):
     one, two = (spark.createDataFrame(rows, "a int, b string") for rows in ([(1, "x"), (1, "x"), (2, None)], [(1, "x"), (2, None), (None, "2"), (3, "X")]))
     there, back = (sorted((r.row_values, r.change, r.n_copies) for r in warehouse_diff({"t": a}, {"t": b}).withColumn(
