@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import epoch_micros
-from reelhouse.operators.feed import valid_messages
+from reelhouse.intermediate import maybe_in, surely_not_in
+from reelhouse.operators.feed import export_versions, settled_versions, valid_messages
 from reelhouse.operators.sequence import next_value
 from reelhouse.plans.feed import DAY_MICROS, read_feed
-from reelhouse.scratch import fresh_location
+from reelhouse.scratch import cut_lineage, fresh_location
 from reelhouse.sources.store import write_table
 from reelhouse.tables import RAW_COLUMNS, read_raw_export
 
 FIELDS = [c for c in RAW_COLUMNS if c != "id"]
 BEFORE_ALL_DAYS = -(1 << 40)
+#: Keys with more messages are compared day by day.
+BUSY = 1000
 
 
 def field_changes(export: DataFrame, valid: DataFrame) -> DataFrame:
@@ -24,19 +27,23 @@ def field_changes(export: DataFrame, valid: DataFrame) -> DataFrame:
     previous message, else its export row (of several the greatest), else nothing.  A delete has null in every field.
     Texts are compared exactly, and null differs from any text.  A repeated delivery changes nothing.
 
-    The versions of a key are handled day by day, so a key with much of the feed is spread over its days.
+    The versions of a key with much of the feed are handled day by day, so that it is spread over its days.
     """
     fields = lambda there: F.struct(*[F.when(there, F.col(c)).alias(c) for c in FIELDS])
     # Every key has a version before its first message: its export row, or one without any value.
-    rows = export.where("id is not null").select(F.lit(True).alias("there"), *RAW_COLUMNS).unionByName(
-        valid.select("id").distinct().withColumn("there", F.lit(False)), allowMissingColumns=True)
-    start = rows.groupBy(F.col("id").alias("key")).agg(F.max(F.struct("there", *RAW_COLUMNS)).alias("v")).select(
-        "v.*").select("id", F.lit(None).cast(valid.schema["updated_at"].dataType).alias("updated_at"),
-                      F.lit(None).cast("bigint").alias("feed_offset"), fields(F.lit(True)).alias("row"), F.lit(BEFORE_ALL_DAYS).cast("bigint").alias("day"))
+    ts_type = valid.schema["updated_at"].dataType.simpleString()
+    new = valid.select("id").distinct().join(export.select("id"), "id", "left_anti")
+    rows = settled_versions(export_versions(export, ts_type)).select(*RAW_COLUMNS).unionByName(new, allowMissingColumns=True)
+    start = rows.select("id", F.lit(None).cast(ts_type).alias("updated_at"), F.lit(None).cast("bigint").alias("feed_offset"),
+                        fields(F.lit(True)).alias("row"), F.lit(BEFORE_ALL_DAYS).cast("bigint").alias("day"))
     messages = valid.select("id", "updated_at", "feed_offset", fields(F.col("op") != "delete").alias("row"),
                             F.floor(epoch_micros("updated_at") / DAY_MICROS).alias("day"))
     versions = start.unionByName(messages).withColumn("version", F.struct("feed_offset", "updated_at", "row"))
-    pairs = next_value(versions, ["id"], ["updated_at", "feed_offset"], "day", "version", "after").where("after is not null")
+    order = ["updated_at", "feed_offset"]
+    busy = cut_lineage(valid.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BUSY).select("id"))
+    after = F.lead("version").over(Window.partitionBy("id").orderBy(*order))
+    pairs = surely_not_in(versions, busy, ["id"]).withColumn("after", after).unionByName(
+        next_value(maybe_in(versions, busy, ["id"]), ["id"], order, "day", "version", "after")).where("after is not null")
     each = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"row.{c}").alias("old_value"), F.col(f"after.row.{c}").alias("new_value"))
                      for c in FIELDS])
     changed = F.filter(each, lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))

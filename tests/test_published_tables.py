@@ -10,6 +10,7 @@ from compare import as_bag
 from reelhouse.functions import whole_int
 from reelhouse.operators.feed import merge_into_source, valid_messages
 from reelhouse.operators.normalize import BRIDGES, build_all
+from reelhouse.plans import field_changes
 from reelhouse.plans.documents import LISTS, movie_documents, movie_documents_job
 from reelhouse.plans.feed import incremental_refresh_warehouse, refreshed_tables
 from reelhouse.plans.field_changes import FIELDS, movie_field_changes_job
@@ -94,3 +95,13 @@ def test_documents_equal_plain_grouping(spark, base_dir):
 def test_documents_without_rows(spark):
     raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS))
     assert as_bag(movie_documents(build_all(raw)).collect()) == []
+
+
+def test_busy_movies_have_the_same_changes(spark, data_root, monkeypatch):
+    base = f"{data_root}/sf0.001"
+    export, valid = read_raw_export(spark, base), valid_messages(read_table(spark, base, "movie_feed"))
+    found = []
+    for most in (0, 3, 10**9):
+        monkeypatch.setattr(field_changes, "BUSY", most)
+        found.append(as_bag(field_changes.field_changes(export, valid).collect()))
+    assert found[0] == found[1] == found[2] != []
